@@ -14,46 +14,46 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _zeros(k: Column) -> Column:
-    return F.repeat(F.lit("0"), F.greatest(k, F.lit(0)))
+_SCI = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
 
 
 def python_float_text(c: Column) -> Column:
-    """Python ``repr`` of a double, built from Spark's shortest-digit string."""
-    s = c.cast("double").cast("string")
-    negative = s.startswith("-")
-    body = F.regexp_replace(s, "^-", "")
-    mantissa = F.regexp_extract(body, r"^([0-9.]+)", 1)
-    exp = F.coalesce(F.regexp_extract(body, r"[eE]([-+]?[0-9]+)$", 1).try_cast("int"), F.lit(0))
-    int_part = F.regexp_extract(mantissa, r"^([0-9]*)", 1)
-    frac_part = F.regexp_extract(mantissa, r"\.([0-9]*)$", 1)
-    raw = F.concat(int_part, frac_part)
-    leading = F.length(raw) - F.length(F.regexp_replace(raw, "^0+", ""))
-    digits = F.regexp_replace(F.regexp_replace(raw, "^0+", ""), "0+$", "")
-    point = F.length(int_part) + exp - leading  # digits before the decimal point
-    n = F.length(digits)
-    x = point - 1  # decimal exponent of the first significant digit
-    fixed = (
-        F.when(point <= 0, F.concat(F.lit("0."), _zeros(-point), digits))
-        .when(point >= n, F.concat(digits, _zeros(point - n), F.lit(".0")))
-        .otherwise(F.concat(F.substring(digits, 1, point), F.lit("."), digits.substr(point + 1, n)))
-    )
-    sci = F.concat(
-        F.substring(digits, 1, 1),
-        F.when(n > 1, F.concat(F.lit("."), digits.substr(F.lit(2), n))).otherwise(F.lit("")),
+    """Python ``repr`` of a double, rewritten from Spark's shortest-digit string.
+
+    Both print the same shortest digits.  Spark uses plain notation for
+    magnitudes in [1e-3, 1e7) and scientific notation (``1.5E7``) outside;
+    Python uses plain notation in [1e-4, 1e16) and ``1.5e+16`` outside.  In
+    Spark's plain range the two strings are equal, so only Spark's scientific
+    strings are rewritten: to plain when Python would print plain, else to
+    Python's exponent form.
+    """
+    s = c.cast("string")
+    sign = F.regexp_extract(s, _SCI, 1)
+    lead = F.regexp_extract(s, _SCI, 2)
+    frac = F.regexp_replace(F.regexp_extract(s, _SCI, 3), "0+$", "")
+    exp = F.regexp_extract(s, _SCI, 4).try_cast("int")
+    flen = F.length(frac)
+    shifted = F.when(
+        flen <= exp, F.concat(lead, F.rpad(frac, exp, "0"), F.lit(".0"))
+    ).otherwise(F.concat(lead, F.substring(frac, 1, exp), F.lit("."), frac.substr(exp + 1, flen)))
+    plain_large = F.concat(sign, shifted)
+    plain_small = F.concat(sign, F.lit("0.000"), lead, frac)
+    scientific = F.concat(
+        sign,
+        lead,
+        F.when(flen > 0, F.concat(F.lit("."), frac)).otherwise(F.lit("")),
         F.lit("e"),
-        F.when(x < 0, F.lit("-")).otherwise(F.lit("+")),
-        F.lpad(F.abs(x).cast("string"), 2, "0"),
-    )
-    magnitude = (
-        F.when(n == 0, F.lit("0.0")).when((x >= -4) & (x < 16), fixed).otherwise(sci)
+        F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")),
+        F.when(F.abs(exp) < 10, F.lit("0")).otherwise(F.lit("")),
+        F.abs(exp).cast("string"),
     )
+    rewritten = F.when((exp >= 7) & (exp < 16), plain_large).when(exp == -4, plain_small).otherwise(scientific)
     return (
-        F.when(c.isNull(), F.lit(None))
-        .when(s == "NaN", F.lit("nan"))
+        F.when(s == "NaN", F.lit("nan"))
         .when(s == "Infinity", F.lit("inf"))
         .when(s == "-Infinity", F.lit("-inf"))
-        .otherwise(F.concat(F.when(negative, F.lit("-")).otherwise(F.lit("")), magnitude))
+        .when(s.contains("E"), rewritten)
+        .otherwise(s)
     )
 
 

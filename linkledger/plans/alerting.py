@@ -17,6 +17,7 @@ from linkledger.functions.timefn import instant
 from linkledger.operators import alerts
 from linkledger.operators.digest import DIGEST, alert_digest, union_all
 from linkledger.operators.rules import RuleRunner, routed_rules, rule_titles
+from linkledger.plans import sql_fragments as sqlf
 from linkledger.plans.reports import alert_time
 from linkledger.sources import landing
 from linkledger.sources.outbox import read_outbox, write_outbox
@@ -95,3 +96,27 @@ def alert_run(
     messages = evaluate_rules(spark, runner, landing.read_rules(spark, data_dir), landing.read_routes(spark, data_dir))
     write_outbox(messages, outbox, runner.as_of)
     return read_outbox(spark, outbox, runner.as_of)
+
+
+# -- reference SQL (DuckDB, over the landed tables as views) ------------------------------------
+
+NEVER_BILLED_DIGEST_SQL = f"""
+WITH r AS (
+  SELECT sub_account_name, project_id, {sqlf.local_day('linked_at')} AS linked_date, linked_at
+  FROM link_state WHERE status = 'ACTIVE' AND NOT ever_billed
+), o AS (
+  SELECT *, row_number() OVER (ORDER BY linked_at, sub_account_name NULLS FIRST, project_id) AS rn FROM r
+), n AS (SELECT count(*) AS c FROM r)
+SELECT 'never_billed' AS rule,
+       '*' || (SELECT message FROM alert_rules WHERE name = 'never_billed') || '*' || chr(10) || '```'
+       || string_agg('sub_account_name: ' || coalesce(sub_account_name, 'None') || ' | project_id: '
+                     || coalesce(project_id, 'None') || ' | linked_date: ' || coalesce(linked_date, 'None'),
+                     chr(10) ORDER BY rn)
+       || '```'
+       || CASE WHEN (SELECT c FROM n) > 50 THEN chr(10) || '_... ' || ((SELECT c FROM n) - 50)::VARCHAR || ' more rows_'
+               ELSE '' END AS text,
+       (SELECT c FROM n) AS result_count,
+       (SELECT c FROM n) > 50 AS truncated
+FROM o WHERE rn <= 50
+HAVING count(*) > 0
+"""

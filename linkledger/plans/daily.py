@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from linkledger import schemas, settings
 from linkledger.functions.timefn import instant
 from linkledger.operators import lifecycle as lc
+from linkledger.plans import sql_fragments as sqlf
 from linkledger.operators import snapshot as snap
 from linkledger.operators.validation import state_problems
 from linkledger.sources import landing, staging
@@ -336,3 +337,56 @@ def run_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     sync = _sync(spark, data_dir)
     sync.fold(landing.read_links(spark, data_dir))
     return sync.change_counts()
+
+
+# -- reference SQL (DuckDB, over the landed tables as views) ------------------------------------
+
+_FIRST_RUN = "(SELECT min(snapshot_at) AS T FROM project_billing)"
+_LATEST_RUN = "(SELECT max(snapshot_at) AS T FROM project_billing)"
+_SNAP_OF_FIRST = f"(SELECT * EXCLUDE (snapshot_at) FROM ({sqlf.SNAPSHOTS}) WHERE snapshot_at = (SELECT T FROM {_FIRST_RUN}))"
+
+SNAPSHOT_STATUS_SQL = f"""
+SELECT parent_account_id, sub_account_id, sub_account_name, project_id, billing_enabled, sub_account_open,
+       {sqlf.STATUS_RULE} AS status
+FROM ({sqlf.SNAPSHOTS}) WHERE snapshot_at = (SELECT T FROM {_LATEST_RUN})
+"""
+
+SNAPSHOT_VALIDATION_SQL = f"""
+WITH per_key AS (
+  SELECT snapshot_at, parent_account_id, sub_account_id, project_id, count(*) AS n,
+         count(*) FILTER (WHERE parent_account_id IS NULL OR sub_account_id IS NULL OR project_id IS NULL
+                          OR billing_enabled IS NULL OR sub_account_open IS NULL) AS nulls
+  FROM ({sqlf.SNAPSHOTS}) GROUP BY ALL
+), runs AS (SELECT DISTINCT snapshot_at FROM project_billing)
+SELECT r.snapshot_at, coalesce(sum(k.n), 0)::BIGINT AS rows, coalesce(sum(k.nulls), 0)::BIGINT AS null_required,
+       count(*) FILTER (WHERE k.n > 1)::BIGINT AS duplicate_keys
+FROM runs r LEFT JOIN per_key k USING (snapshot_at) GROUP BY r.snapshot_at
+"""
+
+SNAPSHOT_STAGING_SQL = f"""
+SELECT s.* FROM ({sqlf.SNAPSHOTS}) s
+JOIN ({SNAPSHOT_VALIDATION_SQL}) v USING (snapshot_at)
+WHERE v.null_required = 0 AND v.duplicate_keys = 0
+"""
+
+RESET_NEWLY_STARTED_SQL = f"SELECT {sqlf.LINK_COLUMNS} FROM ({sqlf.reset('link_state', _FIRST_RUN)})"
+
+MERGE_SNAPSHOT_SQL = f"SELECT {sqlf.LINK_COLUMNS} FROM ({sqlf.merge('link_state', _SNAP_OF_FIRST, _FIRST_RUN)})"
+
+MARK_UNLINKED_SQL = f"""
+SELECT {sqlf.LINK_COLUMNS} FROM ({sqlf.unlink(f"({sqlf.merge('link_state', _SNAP_OF_FIRST, _FIRST_RUN)})", _FIRST_RUN)})
+"""
+
+BILLED_HISTORY_SQL = sqlf.billed_history(None)
+
+MERGE_BILLED_SQL = f"""
+SELECT {sqlf.LINK_COLUMNS} FROM ({sqlf.latch('link_state', sqlf.billed_history(_FIRST_RUN), _FIRST_RUN)})
+"""
+
+SINGLE_DAILY_RUN_SQL = f"""
+WITH reset AS ({sqlf.reset('link_state', _FIRST_RUN)}),
+merged AS ({sqlf.merge('reset', _SNAP_OF_FIRST, _FIRST_RUN)}),
+unlinked AS ({sqlf.unlink('merged', _FIRST_RUN)}),
+latched AS ({sqlf.latch('unlinked', sqlf.billed_history(_FIRST_RUN), _FIRST_RUN)})
+SELECT {sqlf.LINK_COLUMNS} FROM latched
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linkledger import schemas
+from linkledger.plans import sql_fragments as sqlf
 from linkledger.plans.daily import snapshot_status
 from linkledger.sources import landing
 from linkledger.sources.csv_export import export_snapshot_csv, read_snapshot_csv
@@ -29,3 +30,21 @@ def listing_csv_export(spark: SparkSession, data_dir: str, path: str | None = No
     path = path or new_work_dir(spark, "listing-csv")
     export_snapshot_csv(snapshot_status(spark, data_dir).drop("status"), path)
     return read_snapshot_csv(spark, path)
+
+
+# -- reference SQL (DuckDB, over the landed tables as views) ------------------------------------
+
+_FLAT = """
+SELECT billing_account_id AS sub_account_id, project.id AS project_id, invoice.month AS invoice_month,
+       service.description AS service_name, cost, currency, usage_start_time, export_time
+FROM cost_export
+"""
+
+EXPORT_INGEST_SQL = _FLAT
+
+EXPORT_SCAN_MONTHS_SQL = f"{_FLAT} WHERE invoice.month IN ('202608', '202609')"
+
+LISTING_CSV_EXPORT_SQL = f"""
+SELECT parent_account_id, sub_account_id, sub_account_name, sub_account_open, project_id, billing_enabled
+FROM ({sqlf.SNAPSHOTS}) WHERE snapshot_at = (SELECT max(snapshot_at) FROM project_billing) AND project_id <> ''
+"""

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from linkledger import schemas, settings
 from linkledger.functions.timefn import at_local_hour, instant, previous_month
 from linkledger.operators import cost
+from linkledger.plans import sql_fragments as sqlf
 from linkledger.plans.daily import DailySync
 from linkledger.sources import landing
 from linkledger.sources.export import flatten_export
@@ -119,3 +120,47 @@ def month_end_state(spark: SparkSession, data_dir: str) -> DataFrame:
     synced = sync.fold(landing.read_links(spark, data_dir))
     run_at = default_close_time(sync.projects, sync.tz)
     return close_month(spark, synced, sync.export, run_at, sync.work_dir)
+
+
+# -- reference SQL (DuckDB, over the landed tables as views) ------------------------------------
+
+_CLOSE = f"""
+WITH t AS ({sqlf.CLOSE_TIME}),
+m AS (SELECT run_at, strftime(date_trunc('month', timezone('UTC', run_at)) - INTERVAL 1 MONTH, '%Y%m') AS month FROM t)
+"""
+
+_MONTHLY = """
+SELECT e.project.id AS project_id, e.billing_account_id AS sub_account_id, sum(e.cost) AS prev_month_cost,
+       min(e.currency) AS cost_currency, count(DISTINCT e.currency) AS currency_count
+FROM cost_export e CROSS JOIN m
+WHERE e.invoice.month = m.month AND e.export_time <= m.run_at AND e.project.id IS NOT NULL AND e.project.id <> ''
+GROUP BY 1, 2
+"""
+
+MONTHLY_COST_SQL = f"{_CLOSE} {_MONTHLY}"
+
+MULTI_CURRENCY_GROUPS_SQL = f"{_CLOSE}, c AS ({_MONTHLY}) SELECT * FROM c WHERE currency_count > 1"
+
+COST_COVERAGE_SQL = f"""
+{_CLOSE}, c AS ({_MONTHLY})
+SELECT (SELECT count(*) FROM link_state) AS link_count,
+       (SELECT count(*) FROM c) AS cost_count,
+       (SELECT count(*) FROM link_state l JOIN c ON l.project_id = c.project_id AND l.sub_account_id = c.sub_account_id)
+         AS matched_count
+"""
+
+MERGE_MONTHLY_COST_SQL = f"""
+{_CLOSE}, c AS ({_MONTHLY}),
+j AS (
+  SELECT l.*, c.project_id IS NOT NULL AS in_c,
+         CASE WHEN c.project_id IS NOT NULL THEN c.prev_month_cost ELSE 0.0 END AS new_cost,
+         CASE WHEN c.project_id IS NOT NULL THEN c.cost_currency END AS new_currency
+  FROM link_state l LEFT JOIN c ON l.project_id = c.project_id AND l.sub_account_id = c.sub_account_id
+)
+SELECT parent_account_id, sub_account_id, sub_account_name, project_id, billing_enabled, sub_account_open, status,
+       linked_at, unlinked_at, relinked_at, link_count, last_fetched_at,
+       CASE WHEN prev_month_cost IS DISTINCT FROM new_cost OR cost_currency IS DISTINCT FROM new_currency
+            THEN (SELECT run_at FROM m) ELSE updated_at END AS updated_at,
+       new_cost AS prev_month_cost, new_currency AS cost_currency, ever_billed, first_billed_month, billing_newly_started
+FROM j
+"""

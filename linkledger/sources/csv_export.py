@@ -19,6 +19,15 @@ CSV_SNAPSHOT = T.StructType(
 )
 
 
+# Header row; quotes inside a field are doubled (RFC 4180); spaces around names are kept.
+_CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
 def export_snapshot_csv(snapshot: DataFrame, path: str) -> None:
     """Write one CSV file with a header, every field quoted, skipping rows with an empty project id.
 
@@ -26,8 +35,13 @@ def export_snapshot_csv(snapshot: DataFrame, path: str) -> None:
     after the snapshot itself has been computed in parallel.
     """
     rows = snapshot.filter(F.col("project_id") != "").select(*CSV_SNAPSHOT.fieldNames())
-    rows.repartition(1).write.option("header", True).option("quoteAll", True).csv(path)
+    (
+        rows.repartition(1)
+        .write.options(**_CSV_OPTIONS)
+        .option("quoteAll", True)
+        .csv(path)
+    )
 
 
 def read_snapshot_csv(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(CSV_SNAPSHOT).option("header", True).csv(path)
+    return spark.read.schema(CSV_SNAPSHOT).options(**_CSV_OPTIONS).option("multiLine", True).csv(path)

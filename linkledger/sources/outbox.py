@@ -10,6 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from linkledger import schemas
 from linkledger.sources.state import run_key
@@ -35,7 +36,8 @@ def write_outbox(messages: DataFrame, path: str, run_at: dt.datetime | str) -> N
 
 
 def read_outbox(spark: SparkSession, path: str, run_at: dt.datetime | str | None = None) -> DataFrame:
-    rows = spark.read.schema(schemas.OUTBOX.add("run", "string")).parquet(path)
+    stored = T.StructType(schemas.OUTBOX.fields + [T.StructField("run", T.StringType())])
+    rows = spark.read.schema(stored).parquet(path)
     if run_at is not None:
         rows = rows.filter(F.col("run") == run_key(run_at))
     return rows.select(*schemas.OUTBOX.fieldNames())

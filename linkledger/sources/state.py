@@ -86,7 +86,8 @@ class StateStore:
         )
         paths = [r.path for r in newest.select("path").collect()]
         if not paths:
-            return self.spark.createDataFrame([], schemas.LINKS.add("run_at", T.TimestampType()))
+            tagged = T.StructType(schemas.LINKS.fields + [T.StructField("run_at", T.TimestampType())])
+            return self.spark.createDataFrame([], tagged)
         rows = (
             self.spark.read.schema(schemas.LINKS)
             .parquet(*paths)
