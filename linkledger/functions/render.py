@@ -4,57 +4,34 @@ Digest lines print each value the way Python's ``str`` prints it: ``None``
 for NULL, ``True``/``False`` for booleans, the shortest round-trip form of a
 float (``12345678.0``, ``1e-05``, ``nan``), and ``yyyy-MM-dd HH:MM:SS+00:00``
 for UTC instants.  Spark's own string cast differs on all of these, so each
-type gets an explicit JVM-side expression.
+type gets an explicit expression.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-_SCI = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
+def _float_repr(values: pd.Series) -> pd.Series:
+    return values.map(repr)
+
+
+_float_repr_udf = F.pandas_udf(_float_repr, T.StringType())
 
 
 def python_float_text(c: Column) -> Column:
-    """Python ``repr`` of a double, rewritten from Spark's shortest-digit string.
+    """Python ``repr`` of a double (NULL stays NULL).
 
-    Both print the same shortest digits.  Spark uses plain notation for
-    magnitudes in [1e-3, 1e7) and scientific notation (``1.5E7``) outside;
-    Python uses plain notation in [1e-4, 1e16) and ``1.5e+16`` outside.  In
-    Spark's plain range the two strings are equal, so only Spark's scientific
-    strings are rewritten: to plain when Python would print plain, else to
-    Python's exponent form.
+    The JVM's own double-to-string is not always the shortest round-trip form
+    (JDK 17 prints ``6.7407896639268048E16`` for Python's ``6.740789663926805e+16``),
+    so the text comes from Python through an Arrow-batched UDF.  Digests apply
+    it only to the few rows they print, after the top-k, so it never sees a
+    full result.
     """
-    s = c.cast("string")
-    sign = F.regexp_extract(s, _SCI, 1)
-    lead = F.regexp_extract(s, _SCI, 2)
-    frac = F.regexp_replace(F.regexp_extract(s, _SCI, 3), "0+$", "")
-    exp = F.regexp_extract(s, _SCI, 4).try_cast("int")
-    flen = F.length(frac)
-    shifted = F.when(
-        flen <= exp, F.concat(lead, F.rpad(frac, exp, "0"), F.lit(".0"))
-    ).otherwise(F.concat(lead, F.substring(frac, 1, exp), F.lit("."), frac.substr(exp + 1, flen)))
-    plain_large = F.concat(sign, shifted)
-    plain_small = F.concat(sign, F.lit("0.000"), lead, frac)
-    scientific = F.concat(
-        sign,
-        lead,
-        F.when(flen > 0, F.concat(F.lit("."), frac)).otherwise(F.lit("")),
-        F.lit("e"),
-        F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")),
-        F.when(F.abs(exp) < 10, F.lit("0")).otherwise(F.lit("")),
-        F.abs(exp).cast("string"),
-    )
-    rewritten = F.when((exp >= 7) & (exp < 16), plain_large).when(exp == -4, plain_small).otherwise(scientific)
-    return (
-        F.when(s == "NaN", F.lit("nan"))
-        .when(s == "Infinity", F.lit("inf"))
-        .when(s == "-Infinity", F.lit("-inf"))
-        .when(s.contains("E"), rewritten)
-        .otherwise(s)
-    )
+    return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(_float_repr_udf(c.cast("double")))
 
 
 def _instant_text(c: Column, suffix: str) -> Column:

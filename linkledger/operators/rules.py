@@ -108,8 +108,9 @@ def with_tiebreak(query: str, ordinals: list[int]) -> str:
     start = order_at if order_at is not None else 0
     tail_at = next((p for p, w in words[start:] if w in ("LIMIT", "OFFSET")), len(body))
     keys = ", ".join(str(o) for o in ordinals)
-    addition = f", {keys}" if order_at is not None else f" ORDER BY {keys}"
-    return f"{body[:tail_at].rstrip()}{addition} {body[tail_at:]}".rstrip()
+    addition = f", {keys}" if order_at is not None else f"ORDER BY {keys}"
+    # A new line ends any trailing line comment before the added keys.
+    return f"{body[:tail_at].rstrip()}\n{addition}\n{body[tail_at:]}".rstrip()
 
 
 def _orderable(t: T.DataType) -> bool:
