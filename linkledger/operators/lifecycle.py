@@ -72,39 +72,42 @@ def merge_snapshot(links: DataFrame, snapshot: DataFrame, run_at: dt.datetime |
         F.lit(True).alias("_in_s"),
     )
     old = links.select(*schemas.LINK_COLUMNS, F.lit(True).alias("_in_l"))
-    j = old.join(s, schemas.LINK_KEY, "full")
     in_s = F.coalesce(F.col("_in_s"), F.lit(False))
     in_l = F.coalesce(F.col("_in_l"), F.lit(False))
-    relink = in_s & in_l & F.coalesce(F.col("status") == schemas.UNLINKED, F.lit(False))
-    refresh = in_s & in_l & ~relink
-    insert = in_s & ~in_l
     changed = F.greatest(*[~F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in schemas.SNAPSHOT_ATTRIBUTES])
+    # Name the branch of every row once, then assign each column from it.
+    j = old.join(s, schemas.LINK_KEY, "full").select(
+        "*",
+        F.when(in_s & ~in_l, F.lit(INSERTED))
+        .when(in_s & F.coalesce(F.col("status") == schemas.UNLINKED, F.lit(False)), F.lit(RELINKED))
+        .when(in_s & changed, F.lit(UPDATED))
+        .when(in_s, F.lit(UNCHANGED))
+        .otherwise(F.lit(None).cast("string"))
+        .alias(CHANGE_COL),
+    )
+    change = F.col(CHANGE_COL)
+    seen = change.isNotNull()
+    insert, relink = change == INSERTED, change == RELINKED
+    fresh = F.coalesce(insert | relink, F.lit(False))
     new_status = classify_status(F.col("_s_billing_enabled"), F.col("_s_sub_account_open"))
-    replaced = {c: F.when(in_s, F.col(f"_s_{c}")).otherwise(F.col(c)) for c in schemas.SNAPSHOT_ATTRIBUTES}
+    replaced = {c: F.when(seen, F.col(f"_s_{c}")).otherwise(F.col(c)) for c in schemas.SNAPSHOT_ATTRIBUTES}
     replaced.update(
         {
-            "status": F.when(in_s, new_status).otherwise(F.col("status")),
+            "status": F.when(seen, new_status).otherwise(F.col("status")),
             "linked_at": F.when(insert, now).otherwise(F.col("linked_at")),
-            "unlinked_at": F.when(relink | insert, F.lit(None)).otherwise(F.col("unlinked_at")),
+            "unlinked_at": F.when(fresh, F.lit(None)).otherwise(F.col("unlinked_at")),
             "relinked_at": F.when(relink, now).when(insert, F.lit(None)).otherwise(F.col("relinked_at")),
             "link_count": F.when(relink, F.col("link_count") + 1)
             .when(insert, F.lit(1).cast("long"))
             .otherwise(F.col("link_count")),
-            "last_fetched_at": F.when(in_s, now).otherwise(F.col("last_fetched_at")),
-            "updated_at": F.when(relink | insert | (refresh & changed), now).otherwise(F.col("updated_at")),
+            "last_fetched_at": F.when(seen, now).otherwise(F.col("last_fetched_at")),
+            "updated_at": F.when(fresh | (change == UPDATED), now).otherwise(F.col("updated_at")),
             "ever_billed": F.when(insert, F.lit(False)).otherwise(F.col("ever_billed")),
             "billing_newly_started": F.when(insert, F.lit(False)).otherwise(F.col("billing_newly_started")),
         }
     )
-    change = (
-        F.when(insert, F.lit(INSERTED))
-        .when(relink, F.lit(RELINKED))
-        .when(refresh & changed, F.lit(UPDATED))
-        .when(refresh, F.lit(UNCHANGED))
-        .otherwise(F.lit(None).cast("string"))
-    )
     cols = [replaced[c].alias(c) if c in replaced else F.col(c) for c in schemas.LINK_COLUMNS]
-    return j.select(*cols, change.alias(CHANGE_COL))
+    return j.select(*cols, change)
 
 
 def mark_unlinked(links: DataFrame, run_at: dt.datetime | str) -> DataFrame:

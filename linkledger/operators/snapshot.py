@@ -70,28 +70,27 @@ def with_status(snapshot: DataFrame) -> DataFrame:
     return snapshot.withColumn("status", classify_status(F.col("billing_enabled"), F.col("sub_account_open")))
 
 
-def validate_snapshots(snapshots: DataFrame) -> DataFrame:
+def validate_snapshots(snapshots: DataFrame, runs: DataFrame | None = None) -> DataFrame:
     """Per sync: distinct rows, rows missing a required field, and link keys carried by two or more rows.
 
     Input rows must already be distinct (as ``build_snapshots`` returns them).
+    With ``runs`` (a frame of ``snapshot_at``), every run is reported, a run
+    whose snapshot is empty with zero rows.
     """
     required_null = F.greatest(*[F.col(c).isNull() for c in schemas.SNAPSHOT_REQUIRED])
     per_key = snapshots.groupBy("snapshot_at", *schemas.LINK_KEY).agg(
         F.count(F.lit(1)).alias("n"), F.count_if(required_null).alias("nulls")
     )
-    return (
-        per_key.groupBy("snapshot_at")
-        .agg(
-            F.sum("n").alias("rows"),
-            F.sum("nulls").alias("null_required"),
-            F.count_if(F.col("n") > 1).alias("duplicate_keys"),
-        )
-        .select(
-            "snapshot_at",
-            F.col("rows").cast("long").alias("rows"),
-            F.col("null_required").cast("long").alias("null_required"),
-            F.col("duplicate_keys").cast("long").alias("duplicate_keys"),
-        )
+    per_run = per_key.groupBy("snapshot_at").agg(
+        F.sum("n").alias("rows"),
+        F.sum("nulls").alias("null_required"),
+        F.count_if(F.col("n") > 1).alias("duplicate_keys"),
+    )
+    if runs is not None:
+        per_run = runs.select("snapshot_at").distinct().join(per_run, "snapshot_at", "left")
+    return per_run.select(
+        "snapshot_at",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("rows", "null_required", "duplicate_keys")],
     )
 
 

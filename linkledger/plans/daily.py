@@ -85,10 +85,9 @@ class DailySync:
 
     # -- inputs -----------------------------------------------------------------------------
     def runs(self) -> list[dt.datetime]:
-        """Landed sync timestamps, oldest first (one small distinct, collected)."""
+        """Landed sync timestamps, oldest first (found by the validation pass of ``stage``)."""
         if self._runs is None:
-            rows = self.projects.select("snapshot_at").distinct().orderBy("snapshot_at").collect()
-            self._runs = [instant(r.snapshot_at) for r in rows if r.snapshot_at is not None]
+            self.stage()
         return self._runs
 
     @property
@@ -100,8 +99,13 @@ class DailySync:
         if self._validation is None:
             snapshots = snap.build_snapshots(self.accounts, self.projects, self.parent_id).persist()
             try:
-                rows = snap.validate_snapshots(snapshots).collect()
-                self._validation = {instant(r.snapshot_at): (r.rows, r.null_required, r.duplicate_keys) for r in rows}
+                rows = snap.validate_snapshots(snapshots, self.projects).collect()
+                self._validation = {
+                    instant(r.snapshot_at): (r.rows, r.null_required, r.duplicate_keys)
+                    for r in rows
+                    if r.snapshot_at is not None
+                }
+                self._runs = sorted(self._validation)
                 good = [t for t, (_, nulls, dups) in self._validation.items() if nulls == 0 and dups == 0]
                 staging.write_staged(
                     snapshots.filter(F.col("snapshot_at").isin([F.lit(t) for t in good]) if good else F.lit(False)),
@@ -243,10 +247,9 @@ def snapshot_status(spark: SparkSession, data_dir: str, run_at: str | None = Non
 
 def snapshot_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed sync: snapshot rows, rows missing a required field, conflicting link keys."""
-    rows = snap.build_snapshots(
-        landing.read_accounts(spark, data_dir), landing.read_projects(spark, data_dir), settings.PARENT_ACCOUNT_ID
-    )
-    return snap.validate_snapshots(rows)
+    projects = landing.read_projects(spark, data_dir)
+    rows = snap.build_snapshots(landing.read_accounts(spark, data_dir), projects, settings.PARENT_ACCOUNT_ID)
+    return snap.validate_snapshots(rows, projects)
 
 
 def snapshot_staging(spark: SparkSession, data_dir: str) -> DataFrame:
