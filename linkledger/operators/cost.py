@@ -83,3 +83,8 @@ def merge_monthly_cost(links: DataFrame, costs: DataFrame, run_at: dt.datetime |
         "updated_at": F.when(changed, now).otherwise(F.col("updated_at")),
     }
     return j.select(*[replaced[c].alias(c) if c in replaced else F.col(c) for c in schemas.LINK_COLUMNS])
+
+
+def unmatched_cost(links: DataFrame, costs: DataFrame) -> DataFrame:
+    """Cost groups that no link covers: charges billed under the reseller that the sync never saw."""
+    return costs.join(links.select(*schemas.COST_KEY).distinct(), schemas.COST_KEY, "left_anti")

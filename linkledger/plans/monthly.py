@@ -102,6 +102,13 @@ def merge_monthly_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return cost.merge_monthly_cost(landing.read_links(spark, data_dir), costs, run_at)
 
 
+def unmatched_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last month's cost groups with no link in the landed state, largest first."""
+    return cost.unmatched_cost(landing.read_links(spark, data_dir), monthly_cost(spark, data_dir)).orderBy(
+        F.col("prev_month_cost").desc_nulls_last(), "project_id", "sub_account_id"
+    )
+
+
 def monthly_cost_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly close job over the landed state, with guard and a single committed write."""
     run_at = default_close_time(landing.read_projects(spark, data_dir))
@@ -149,6 +156,12 @@ SELECT (SELECT count(*) FROM link_state) AS link_count,
          AS matched_count
 """
 
+UNMATCHED_COST_SQL = f"""
+{_CLOSE}, c AS ({_MONTHLY})
+SELECT * FROM c
+WHERE NOT EXISTS (SELECT 1 FROM link_state l WHERE l.project_id = c.project_id AND l.sub_account_id = c.sub_account_id)
+"""
+
 MERGE_MONTHLY_COST_SQL = f"""
 {_CLOSE}, c AS ({_MONTHLY}),
 j AS (
