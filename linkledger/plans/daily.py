@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -40,6 +41,16 @@ class StateRejected(RuntimeError):
     """A state table failed validation; the sync refuses to resume from it."""
 
 
+# Cumulative billing history: earliest month key and net cost per (project, sub-account).
+HISTORY = T.StructType(
+    [
+        T.StructField("project_id", T.StringType()),
+        T.StructField("sub_account_id", T.StringType()),
+        T.StructField("min_month", T.IntegerType()),
+        T.StructField("cost", T.DoubleType()),
+    ]
+)
+
 CHANGE_COUNTS = T.StructType(
     [
         T.StructField("snapshot_at", T.TimestampType()),
@@ -68,9 +79,11 @@ class DailySync:
 
     def __post_init__(self):
         self.store = StateStore(self.spark, f"{self.work_dir}/state")
+        self.history_store = StateStore(self.spark, f"{self.work_dir}/history", HISTORY)
         self._runs: list[dt.datetime] | None = None
         self._validation: dict[dt.datetime, tuple[int, int, int]] | None = None
         self._history: DataFrame | None = None
+        self._history_base: DataFrame | None = None
 
     @classmethod
     def landed(cls, spark: SparkSession, data_dir: str, work_dir: str | None = None, with_export: bool = True, **kw):
@@ -129,25 +142,45 @@ class DailySync:
             )
         return staging.read_staged(self.spark, self.staging_path, run_at).select(*schemas.SNAPSHOT_COLUMNS)
 
-    def history_runs(self) -> DataFrame | None:
-        """The export pre-aggregated per run window, written once under the work folder."""
+    def history_runs(self, first_run: dt.datetime | None = None) -> DataFrame | None:
+        """The export pre-aggregated per run window, written once under the work folder.
+
+        When a cumulative history was committed before ``first_run``, only the
+        export rows exported after it are read; that history is the base the
+        run windows continue.
+        """
         if self.export is None:
             return None
         if self._history is None:
-            path = f"{self.work_dir}/history"
-            lc.history_by_run(flatten_export(self.export), self.runs()).write.mode("overwrite").parquet(path)
+            committed = self.history_store.latest(before=first_run) if first_run is not None else None
+            after = committed[0] if committed else None
+            self._history_base = committed[1] if committed else None
+            path = f"{self.work_dir}/history-runs-{uuid.uuid4().hex[:8]}"
+            flat = flatten_export(self.export)
+            lc.history_by_run(flat, self.runs(), after).write.mode("errorifexists").parquet(path)
             self._history = self.spark.read.parquet(path)
         return self._history
 
+    def billed_history(self, run_at: dt.datetime) -> DataFrame | None:
+        """The billing history run ``run_at`` sees (export rows with ``export_time`` at or before it)."""
+        history_runs = self.history_runs(run_at)
+        if history_runs is None:
+            return None
+        return lc.billed_history_as_of(history_runs, self.runs().index(run_at), self._history_base)
+
+    def commit_history(self, run_at: dt.datetime) -> None:
+        """Commit the cumulative history as of ``run_at`` so a later run only reads newer export rows."""
+        history_runs = self.history_runs(run_at)
+        if history_runs is not None:
+            index = self.runs().index(run_at)
+            self.history_store.commit(lc.cumulative_history(history_runs, index, self._history_base), run_at)
+
     # -- runs -------------------------------------------------------------------------------
     def run_once(self, state: DataFrame, run_at: dt.datetime, raise_flag: bool = True) -> DataFrame:
         """One daily run over ``state``: validate, transform, commit; returns the committed state."""
         run_at = instant(run_at)
         snapshot = self.snapshot(run_at)
-        history_runs = self.history_runs()
-        history = None
-        if history_runs is not None:
-            history = lc.billed_history_as_of(history_runs, self.runs().index(run_at))
+        history = self.billed_history(run_at)
         new = lc.daily_run(state, snapshot, history, run_at, self.tz, raise_flag)
         obs = Observation(f"daily-{run_at:%Y%m%d%H%M%S}")
         change = F.col(lc.CHANGE_COL)
@@ -178,6 +211,8 @@ class DailySync:
         self.stage()
         for i, run_at in enumerate(runs):
             state = self.run_once(state, run_at, raise_flag=not (bootstrap and i == 0))
+        if runs:
+            self.commit_history(runs[-1])
         return state
 
     def resume(self, runs: list[dt.datetime] | None = None) -> DataFrame:

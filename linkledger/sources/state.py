@@ -45,11 +45,15 @@ def run_key(run_at: dt.datetime | str) -> str:
 
 
 class StateStore:
-    """Versioned state under ``root``: ``versions/<run>-<attempt>/`` plus ``commits/``."""
+    """Versioned tables under ``root``: ``versions/<run>-<attempt>/`` plus a ``commits/`` log.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``schema`` is the table's declared schema (the link state by default).
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType = schemas.LINKS):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.schema = schema
 
     @property
     def _log_path(self) -> str:
@@ -66,12 +70,15 @@ class StateStore:
         rows = self.commits().select("run_at").distinct().orderBy("run_at").collect()
         return [instant(r.run_at) for r in rows]
 
-    def latest(self) -> tuple[dt.datetime, DataFrame] | None:
-        """The newest committed run and its state, or None before the first commit."""
-        row = self.commits().orderBy(F.col("run_at").desc(), F.col("committed_at").desc()).limit(1).collect()
+    def latest(self, before: dt.datetime | None = None) -> tuple[dt.datetime, DataFrame] | None:
+        """The newest committed run (optionally strictly before ``before``) and its rows, or None."""
+        log = self.commits()
+        if before is not None:
+            log = log.filter(F.col("run_at") < F.lit(instant(before)))
+        row = log.orderBy(F.col("run_at").desc(), F.col("committed_at").desc()).limit(1).collect()
         if not row:
             return None
-        return instant(row[0].run_at), self.spark.read.schema(schemas.LINKS).parquet(row[0].path)
+        return instant(row[0].run_at), self.spark.read.schema(self.schema).parquet(row[0].path)
 
     def versions(self) -> DataFrame:
         """Every committed version's rows, tagged with ``run_at``, read in one scan.
@@ -98,8 +105,9 @@ class StateStore:
     def commit(self, links: DataFrame, run_at: dt.datetime | str) -> DataFrame:
         """Write ``links`` as the state after ``run_at``, log the commit, and return the written rows."""
         path = f"{self.root}/versions/{run_key(run_at)}-{uuid.uuid4().hex[:8]}"
-        conform_links(links).write.mode("errorifexists").parquet(path)
+        rows = conform_links(links) if self.schema is schemas.LINKS else links.select(*self.schema.fieldNames())
+        rows.write.mode("errorifexists").parquet(path)
         now = dt.datetime.now(dt.timezone.utc)
         entry = self.spark.createDataFrame([(instant(run_at), path, now)], COMMIT_LOG)
         entry.coalesce(1).write.mode("append").json(self._log_path)
-        return self.spark.read.schema(schemas.LINKS).parquet(path)
+        return self.spark.read.schema(self.schema).parquet(path)

@@ -74,6 +74,21 @@ def test_restart_reaches_the_same_state(spark, data_root):
     assert ok, msg
 
 
+def test_history_continues_from_the_last_commit(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    first = daily.DailySync.landed(spark, data_dir)
+    runs = first.runs()
+    first.fold(daily.landing.read_links(spark, data_dir), runs[:4])
+    committed_run, _ = first.history_store.latest()
+    assert committed_run == runs[3]
+    second = daily.DailySync.landed(spark, data_dir, work_dir=first.work_dir)
+    resumed = second.resume()
+    assert second._history_base is not None
+    straight = daily.daily_link_sync(spark, data_dir)
+    ok, msg = same_rows(spark_rows(resumed), spark_rows(straight))
+    assert ok, msg
+
+
 def test_rerun_of_committed_run_changes_nothing(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     sync = daily.DailySync.landed(spark, data_dir)
