@@ -25,15 +25,26 @@ DIGEST = T.StructType(
 )
 
 
-def line_of(result: DataFrame):
-    """The digest line of a result row, from every output column in order."""
+def line_of(result: DataFrame, labels: dict[str, str] | None = None):
+    """The digest line of a result row, from every output column in order.
+
+    ``labels`` renames columns in the text (for example to the team's language).
+    """
+    labels = labels or {}
     parts = [
-        F.concat(F.lit(f"{f.name}: "), value_text(result[f.name], f.dataType)) for f in result.schema.fields
+        F.concat(F.lit(f"{labels.get(f.name, f.name)}: "), value_text(result[f.name], f.dataType))
+        for f in result.schema.fields
     ]
     return F.concat_ws(" | ", *parts)
 
 
-def alert_digest(result: DataFrame, rule: str, title: str, max_rows: int = settings.DIGEST_ROWS) -> DataFrame:
+def alert_digest(
+    result: DataFrame,
+    rule: str,
+    title: str,
+    max_rows: int = settings.DIGEST_ROWS,
+    labels: dict[str, str] | None = None,
+) -> DataFrame:
     """The digest of an ordered result: no row when it is empty, else one (rule, text, result_count, truncated).
 
     ``result`` must already be in digest order (a sorted DataFrame); its first
@@ -41,7 +52,9 @@ def alert_digest(result: DataFrame, rule: str, title: str, max_rows: int = setti
     joined into the text.  The row count comes from a separate global count.
     """
     top = result.limit(max_rows)
-    entries = top.select(F.struct(F.monotonically_increasing_id().alias("pos"), line_of(top).alias("line")).alias("_e"))
+    entries = top.select(
+        F.struct(F.monotonically_increasing_id().alias("pos"), line_of(top, labels).alias("line")).alias("_e")
+    )
     entry_type = entries.schema["_e"].dataType
     count = result.agg(F.count(F.lit(1)).alias("_n"))
     both = entries.select("_e", F.lit(None).cast("long").alias("_n")).unionByName(

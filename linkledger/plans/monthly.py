@@ -48,7 +48,12 @@ def close_month(
     run_at: dt.datetime | str,
     work_dir: str,
 ) -> DataFrame:
-    """Run the monthly close over ``links`` and commit the new state under ``work_dir``; returns it."""
+    """Run the monthly close over ``links`` and commit the new state under ``work_dir``; returns it.
+
+    Nothing is written when the export is missing, the guard trips or a group total is NULL.
+    """
+    if export is None:
+        raise ValueError("the monthly close needs the billing export")
     run_at = instant(run_at)
     month = previous_month(run_at, "UTC")
     costs_path = f"{work_dir}/monthly_cost"

@@ -23,6 +23,11 @@ def test_two_rows_render_python_values(spark):
     assert (r.result_count, r.truncated) == (2, False)
 
 
+def test_labels_rename_columns_in_the_text(spark):
+    df = spark.createDataFrame([("p1",)], "project_id string").orderBy("project_id")
+    assert alert_digest(df, "r", "T", labels={"project_id": "プロジェクト"}).first().text == "*T*\n```プロジェクト: p1```"
+
+
 def test_55_rows_show_the_first_50_and_a_note(spark):
     df = spark.range(55).select(F.format_string("p%02d", "id").alias("project_id"))
     r = alert_digest(df.orderBy(F.col("project_id").desc()), "r", "Title").first()
