@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _float_repr(values: pd.Series) -> pd.Series:
-    return values.map(repr)
+def _float_repr_udf():
+    # Defined locally so the function travels to the Python workers by value:
+    # they need neither this package nor anything beyond pandas.
+    def float_repr(values: pd.Series) -> pd.Series:
+        return values.map(repr)
 
-
-_float_repr_udf = F.pandas_udf(_float_repr, T.StringType())
+    return F.pandas_udf(float_repr, T.StringType())
 
 
 def python_float_text(c: Column) -> Column:
@@ -31,7 +33,7 @@ def python_float_text(c: Column) -> Column:
     it only to the few rows they print, after the top-k, so it never sees a
     full result.
     """
-    return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(_float_repr_udf(c.cast("double")))
+    return F.when(c.isNull(), F.lit(None).cast("string")).otherwise(_float_repr_udf()(c.cast("double")))
 
 
 def _instant_text(c: Column, suffix: str) -> Column:

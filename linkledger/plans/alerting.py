@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -75,12 +76,25 @@ def builtin_alert_digests(spark: SparkSession, data_dir: str, as_of: dt.datetime
 
 
 def evaluate_rules(
-    spark: SparkSession, runner: RuleRunner, rules_df: DataFrame, routes_df: DataFrame
+    spark: SparkSession,
+    runner: RuleRunner,
+    rules_df: DataFrame,
+    routes_df: DataFrame,
+    held: list[DataFrame] | None = None,
 ) -> DataFrame:
-    """Digest rows (rule, channel, text, result_count, truncated) of every enabled rule that returned rows."""
+    """Digest rows (rule, channel, text, result_count, truncated) of every enabled rule that returned rows.
+
+    A digest reads its result twice (top rows and row count).  With ``held``,
+    each result is persisted so the rule runs once, and appended to ``held``
+    for the caller to release after the digests are written.
+    """
     frames = []
     for rule in routed_rules(rules_df, routes_df):
-        digest = alert_digest(runner.ordered(rule), rule.name, rule.message)
+        result = runner.ordered(rule)
+        if held is not None:
+            result = result.persist(StorageLevel.MEMORY_AND_DISK)
+            held.append(result)
+        digest = alert_digest(result, rule.name, rule.message)
         frames.append(digest.withColumn("channel", F.lit(rule.channel).cast("string")))
     if not frames:
         return spark.createDataFrame([], T.StructType(DIGEST.fields + [T.StructField("channel", T.StringType())]))
@@ -93,8 +107,13 @@ def alert_run(
     """Evaluate every enabled rule and record one outgoing message per rule with rows; returns the run's outbox."""
     runner = _runner(spark, data_dir, as_of)
     outbox = outbox or new_work_dir(spark, "outbox")
-    messages = evaluate_rules(spark, runner, landing.read_rules(spark, data_dir), landing.read_routes(spark, data_dir))
-    write_outbox(messages, outbox, runner.as_of)
+    held: list[DataFrame] = []
+    try:
+        rules, routes = landing.read_rules(spark, data_dir), landing.read_routes(spark, data_dir)
+        write_outbox(evaluate_rules(spark, runner, rules, routes, held), outbox, runner.as_of)
+    finally:
+        for result in held:
+            result.unpersist()
     return read_outbox(spark, outbox, runner.as_of)
 
 

@@ -118,3 +118,12 @@ def test_routes_override_channels_and_disabled_rules_drop(spark):
     routes = spark.createDataFrame([("b", "#b-override"), ("ghost", "#nowhere")], schemas.ALERT_ROUTES)
     got = {r.name: r.channel for r in routed_rules(rules, routes)}
     assert got == {"a": "#a", "b": "#b-override"}
+
+
+def test_float_udf_travels_by_value():
+    from pyspark import cloudpickle
+
+    from linkledger.functions import render
+
+    udf = render._float_repr_udf()
+    assert b"linkledger" not in cloudpickle.dumps(udf.func)
