@@ -120,10 +120,22 @@ def test_routes_override_channels_and_disabled_rules_drop(spark):
     assert got == {"a": "#a", "b": "#b-override"}
 
 
-def test_float_udf_travels_by_value():
+def test_float_udf_travels_by_value(scratch):
+    import subprocess
+    import sys
+
     from pyspark import cloudpickle
 
     from linkledger.functions import render
 
-    udf = render._float_repr_udf()
-    assert b"linkledger" not in cloudpickle.dumps(udf.func)
+    path = f"{scratch}/udf.pkl"
+    with open(path, "wb") as fh:
+        fh.write(cloudpickle.dumps(render._float_repr_udf().func))
+    # Load it where the package cannot be imported, as a Python worker might.
+    code = (
+        "import pickle, sys, pandas as pd; "
+        "sys.path = [p for p in sys.path if 'repo' not in p]; "
+        f"f = pickle.load(open({path!r}, 'rb')); print(f(pd.Series([1e16, 0.1])).tolist())"
+    )
+    out = subprocess.run([sys.executable, "-c", code], cwd=scratch, capture_output=True, text=True, timeout=120)
+    assert out.stdout.strip() == "['1e+16', '0.1']", out.stderr
