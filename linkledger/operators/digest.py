@@ -47,14 +47,16 @@ def alert_digest(
 ) -> DataFrame:
     """The digest of an ordered result: no row when it is empty, else one (rule, text, result_count, truncated).
 
-    ``result`` must already be in digest order (a sorted DataFrame); its first
-    ``max_rows`` rows are taken with a top-k, numbered in that order, and
-    joined into the text.  The row count comes from a separate global count.
+    ``result`` must already be in digest order (a sorted DataFrame, possibly
+    persisted).  Rows are numbered in that order first: a global sort is
+    range-partitioned, so ``monotonically_increasing_id`` grows with the sort
+    order across and within partitions.  The first ``max_rows`` numbers are
+    then taken with a top-k, so the digest order never depends on how the
+    rows reach the final task.  The row count comes from a separate global count.
     """
-    top = result.limit(max_rows)
-    entries = top.select(
-        F.struct(F.monotonically_increasing_id().alias("pos"), line_of(top, labels).alias("line")).alias("_e")
-    )
+    numbered = result.withColumn("_pos", F.monotonically_increasing_id())
+    top = numbered.orderBy("_pos").limit(max_rows)
+    entries = top.select(F.struct(F.col("_pos").alias("pos"), line_of(result, labels).alias("line")).alias("_e"))
     entry_type = entries.schema["_e"].dataType
     count = result.agg(F.count(F.lit(1)).alias("_n"))
     both = entries.select("_e", F.lit(None).cast("long").alias("_n")).unionByName(

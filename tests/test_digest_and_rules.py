@@ -139,3 +139,15 @@ def test_float_udf_travels_by_value(scratch):
     )
     out = subprocess.run([sys.executable, "-c", code], cwd=scratch, capture_output=True, text=True, timeout=120)
     assert out.stdout.strip() == "['1e+16', '0.1']", out.stderr
+
+
+def test_digest_order_holds_over_a_persisted_many_partition_sort(spark):
+    df = spark.range(1000).repartition(7).select(F.format_string("p%04d", "id").alias("project_id"))
+    ordered = df.orderBy(F.col("project_id").desc()).persist()
+    try:
+        lines = alert_digest(ordered, "r", "T").first().text.split("\n")
+    finally:
+        ordered.unpersist()
+    assert lines[1] == "```project_id: p0999"
+    assert lines[2:50] == [f"project_id: p{i:04d}" for i in range(998, 950, -1)]
+    assert lines[50] == "project_id: p0950```"
