@@ -22,7 +22,7 @@ from linkledger.plans import sql_fragments as sqlf
 from linkledger.plans.reports import alert_time
 from linkledger.sources import landing
 from linkledger.sources.outbox import read_outbox, write_outbox
-from linkledger.sources.workspace import new_work_dir
+from linkledger.sources.workspace import new_work_dir, shared_root
 
 HIT_COUNTS = T.StructType(
     [
@@ -71,6 +71,11 @@ def builtin_alert_digests(spark: SparkSession, data_dir: str, as_of: dt.datetime
     as_of = instant(as_of) if as_of is not None else alert_time(spark, data_dir)
     titles = rule_titles(landing.read_rules(spark, data_dir))
     results = builtin_results(landing.read_links(spark, data_dir), landing.read_export(spark, data_dir), as_of)
+    # A digest reads its result twice (top rows and count); the two export-based results are
+    # written once to the shared checkpoint folder so the export is scanned once for each.
+    shared_root(spark)
+    for name in ("cost_surge", "subscription_surge"):
+        results[name] = results[name].checkpoint(eager=True)
     frames = [alert_digest(df, name, titles.get(name, name)) for name, df in results.items()]
     return union_all(frames, DIGEST, spark)
 
