@@ -58,12 +58,15 @@ def cost_by_currency(flat_export: DataFrame, as_of: dt.datetime | str) -> DataFr
     )
 
 
+def billed_projects(flat_export: DataFrame) -> DataFrame:
+    """Projects whose unrounded all-time cost, over every sub-account and currency, is positive."""
+    return flat_export.groupBy("project_id").agg(F.sum("cost").alias("_total")).filter(F.col("_total") > 0)
+
+
 def lifetime_cost(flat_export: DataFrame) -> DataFrame:
     """All-time cost per project across sub-accounts and currencies, when the unrounded total is positive."""
     return (
-        flat_export.groupBy("project_id")
-        .agg(F.sum("cost").alias("_total"))
-        .filter(F.col("_total") > 0)
+        billed_projects(flat_export)
         .select("project_id", F.round("_total", 2).alias("total_cost"))
         .orderBy(F.col("total_cost").desc(), "project_id")
     )
@@ -71,7 +74,7 @@ def lifetime_cost(flat_export: DataFrame) -> DataFrame:
 
 def unbilled_candidates(links: DataFrame, flat_export: DataFrame) -> DataFrame:
     """Links whose project never had a positive lifetime cost."""
-    billed = lifetime_cost(flat_export).select("project_id")
+    billed = billed_projects(flat_export).select("project_id")
     return links.join(billed, "project_id", "left_anti").select(
         "parent_account_id", "sub_account_id", "project_id", "sub_account_name", "status"
     )

@@ -58,17 +58,28 @@ def snapshot_df(spark, *rows):
 
 
 def export_df(spark, rows):
-    """Export rows from (sub, project_id, month, cost, currency, export_time, service) tuples."""
+    """Export rows from (sub, project_id, month, cost, currency, export_time, service) tuples.
+
+    A project id of ``...`` gives a NULL ``project`` struct.
+    """
     data = [
-        (sub, None, None, None, None, None if project is ... else {"id": project, "number": None, "name": None},
-         None, export_time, cost, currency, None, None, None, {"month": month}, "regular")
-        for sub, project, month, cost, currency, export_time, _service in rows
+        (
+            sub,
+            {"id": None, "description": service},
+            None,
+            None,
+            None,
+            None if project is ... else {"id": project, "number": None, "name": None},
+            None,
+            export_time,
+            cost,
+            currency,
+            None,
+            None,
+            None,
+            {"month": month},
+            "regular",
+        )
+        for sub, project, month, cost, currency, export_time, service in rows
     ]
-    df = spark.createDataFrame(data, schemas.EXPORT)
-    services = {i: r[6] for i, r in enumerate(rows)}
-    if any(v is not None for v in services.values()):
-        data = [
-            (d[0], {"id": None, "description": rows[i][6]}, *d[2:]) for i, d in enumerate(data)
-        ]
-        df = spark.createDataFrame(data, schemas.EXPORT)
-    return df
+    return spark.createDataFrame(data, schemas.EXPORT)
