@@ -15,14 +15,22 @@ from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder for job outputs: the session's checkpoint folder."""
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None  # a session without a local SparkContext handle (Spark Connect)
+    root = (sc.getCheckpointDir() if sc else None) or spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
-    if sc.master.startswith("local"):
+    master = sc.master if sc else spark.conf.get("spark.master", "")
+    if master.startswith("local"):
         root = tempfile.mkdtemp(prefix="linkledger-")
-        sc.setCheckpointDir(root)
-        return sc.getCheckpointDir().rstrip("/")
+        if sc:
+            sc.setCheckpointDir(root)
+            return sc.getCheckpointDir().rstrip("/")
+        spark.conf.set("spark.checkpoint.dir", root)
+        return root
     raise RuntimeError("spark.checkpoint.dir must name a shared folder for job outputs")
 
 
