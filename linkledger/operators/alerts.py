@@ -133,3 +133,53 @@ def alert_subscription_surge(
     return totals.select("sub_account_id", "service_name", "prev2_cost", "prev_cost", "growth_pct").orderBy(
         F.col("growth_pct").desc(), "sub_account_id", "service_name", "prev2_cost", "prev_cost"
     )
+
+
+def surge_totals(export: DataFrame, as_of: dt.datetime | str, tz: str = settings.TIME_ZONE) -> DataFrame:
+    """The month-pair totals of both surge alerts from one pass over the export.
+
+    Each row of the two months feeds the key of each alert it belongs to: its
+    project (any non-NULL id, '' included) and, for a charge without a
+    project, its service.  Output: ``sub_account_id, kind, key, _prev2, _prev``
+    with ``kind`` ``project`` or ``service``.
+    """
+    prev2, prev = surge_months(as_of, tz)
+    project, service = F.col("project_id"), F.col("service_name")
+    projectless = project.isNull() | (project == "")
+    keys = F.array(
+        F.when(project.isNotNull(), F.struct(F.lit("project").alias("kind"), project.alias("key"))),
+        F.when(projectless & service.isNotNull(), F.struct(F.lit("service").alias("kind"), service.alias("key"))),
+    )
+    rows = _export_as_of(export, as_of).filter(F.col("invoice_month").isin(prev2, prev))
+    expanded = rows.select(
+        "sub_account_id", "invoice_month", "cost", F.explode(F.filter(keys, lambda k: k.isNotNull())).alias("k")
+    ).select("sub_account_id", "invoice_month", "cost", "k.kind", "k.key")
+    return month_pair_totals(expanded, ["sub_account_id", "kind", "key"], prev2, prev)
+
+
+def cost_surge_from(totals: DataFrame, links: DataFrame, ratio: float = settings.SURGE_RATIO) -> DataFrame:
+    """``alert_cost_surge`` from ``surge_totals``."""
+    per_project = totals.filter(F.col("kind") == "project").withColumnRenamed("key", "project_id").drop("kind")
+    active = links.filter(F.col("status") == schemas.ACTIVE).select("sub_account_id", "project_id", "sub_account_name")
+    return (
+        surging(per_project, ratio)
+        .join(active, ["sub_account_id", "project_id"], "inner")
+        .select("sub_account_name", "project_id", "prev2_cost", "prev_cost", "growth_pct")
+        .orderBy(
+            F.col("growth_pct").desc(),
+            F.col("sub_account_name").asc_nulls_first(),
+            "project_id",
+            "prev2_cost",
+            "prev_cost",
+        )
+    )
+
+
+def subscription_surge_from(totals: DataFrame, ratio: float = settings.SURGE_RATIO) -> DataFrame:
+    """``alert_subscription_surge`` from ``surge_totals``."""
+    per_service = totals.filter(F.col("kind") == "service").withColumnRenamed("key", "service_name").drop("kind")
+    return (
+        surging(per_service, ratio)
+        .select("sub_account_id", "service_name", "prev2_cost", "prev_cost", "growth_pct")
+        .orderBy(F.col("growth_pct").desc(), "sub_account_id", "service_name", "prev2_cost", "prev_cost")
+    )

@@ -41,14 +41,14 @@ def _runner(spark: SparkSession, data_dir: str, as_of: dt.datetime | None) -> Ru
     return RuleRunner(spark, landing.read_links(spark, data_dir), landing.read_export(spark, data_dir), as_of)
 
 
-def builtin_results(links: DataFrame, export: DataFrame, as_of: dt.datetime, tz: str = settings.TIME_ZONE) -> dict:
-    """The five built-in alerts, each already in digest order."""
+def builtin_results(links: DataFrame, surge_totals: DataFrame, tz: str = settings.TIME_ZONE) -> dict:
+    """The five built-in alerts, each already in digest order; both surges come from ``surge_totals``."""
     return {
         "newly_started": alerts.alert_newly_started(links, tz),
         "zero_cost": alerts.alert_zero_cost(links, tz),
         "never_billed": alerts.alert_never_billed(links, tz),
-        "cost_surge": alerts.alert_cost_surge(links, export, as_of, tz),
-        "subscription_surge": alerts.alert_subscription_surge(export, as_of, tz),
+        "cost_surge": alerts.cost_surge_from(surge_totals, links),
+        "subscription_surge": alerts.subscription_surge_from(surge_totals),
     }
 
 
@@ -70,12 +70,12 @@ def builtin_alert_digests(spark: SparkSession, data_dir: str, as_of: dt.datetime
     """The five built-in alerts evaluated together, one digest per alert with rows."""
     as_of = instant(as_of) if as_of is not None else alert_time(spark, data_dir)
     titles = rule_titles(landing.read_rules(spark, data_dir))
-    results = builtin_results(landing.read_links(spark, data_dir), landing.read_export(spark, data_dir), as_of)
-    # A digest reads its result twice (top rows and count); the two export-based results are
-    # written once to the shared checkpoint folder so the export is scanned once for each.
+    links, export = landing.read_links(spark, data_dir), landing.read_export(spark, data_dir)
+    # Both surges come from one pass over the export, written once to the shared checkpoint
+    # folder: each digest then reads its small result twice (top rows and count) from there.
     shared_root(spark)
-    for name in ("cost_surge", "subscription_surge"):
-        results[name] = results[name].checkpoint(eager=True)
+    totals = alerts.surge_totals(export, as_of).checkpoint(eager=True)
+    results = builtin_results(links, totals)
     frames = [alert_digest(df, name, titles.get(name, name)) for name, df in results.items()]
     return union_all(frames, DIGEST, spark)
 

@@ -119,3 +119,23 @@ def test_surge_months_follow_the_local_calendar():
     # 2026-09-30 16:00 UTC is already October 1st in Tokyo.
     assert alerts.surge_months(ts("2026-09-30 16:00:00")) == ("202608", "202609")
     assert alerts.surge_months(ts("2026-09-30 14:00:00")) == ("202607", "202608")
+
+
+def test_shared_surge_totals_match_the_separate_alerts(spark):
+    as_of = ts("2026-10-05 00:00:00")
+    rows = []
+    for project, service, before, after in [
+        ("p1", "Compute", 100.0, 200.0), ("", "Support", 10.0, 30.0), (None, "Support", 5.0, 5.0),
+        (..., "Maps", 1.0, 9.0), (None, None, 1.0, 9.0), ("p2", None, 50.0, 60.0),
+    ]:
+        rows.append(("S1", project, "202608", before, "JPY", T_EXPORT, service))
+        rows.append(("S1", project, "202609", after, "JPY", T_EXPORT, service))
+    export = export_df(spark, rows)
+    links = links_df(spark, link(project_id="p1"), link(project_id=""), link(project_id="p2"))
+    totals = alerts.surge_totals(export, as_of)
+    assert alerts.cost_surge_from(totals, links).collect() == alerts.alert_cost_surge(links, export, as_of).collect()
+    assert alerts.subscription_surge_from(totals).collect() == alerts.alert_subscription_surge(export, as_of).collect()
+    assert {r.project_id for r in alerts.cost_surge_from(totals, links).collect()} == {"p1", ""}
+    assert [(r.service_name, r.prev2_cost, r.prev_cost) for r in alerts.subscription_surge_from(totals).collect()] == [
+        ("Maps", 1.0, 9.0), ("Support", 15.0, 35.0)
+    ]
