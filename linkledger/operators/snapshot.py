@@ -96,3 +96,37 @@ def validate_snapshots(snapshots: DataFrame, runs: DataFrame | None = None) -> D
 
 def passing(validation: DataFrame) -> Column:
     return (F.col("null_required") == 0) & (F.col("duplicate_keys") == 0)
+
+
+def snapshot_churn(snapshots: DataFrame, runs: list) -> DataFrame:
+    """Per sync after the first: links listed, listed by the previous sync, added, dropped, dropped share.
+
+    A sync that drops a large share of the previous sync's links is the sign
+    of a partial listing, which would unlink those links.  Rows of every sync
+    are joined with the rows of the sync before on (link key, run number), so
+    the comparison is one distributed join; the run list is a small table.
+    """
+    spark = snapshots.sparkSession
+    order = spark.createDataFrame([(t, i) for i, t in enumerate(runs)], "snapshot_at timestamp, run_no int")
+    keyed = snapshots.select("snapshot_at", *schemas.LINK_KEY).distinct().join(F.broadcast(order), "snapshot_at")
+    current = keyed.select(*schemas.LINK_KEY, "run_no", F.lit(True).alias("_now"))
+    previous = keyed.select(*schemas.LINK_KEY, (F.col("run_no") + 1).alias("run_no"), F.lit(True).alias("_before"))
+    pairs = current.join(previous, [*schemas.LINK_KEY, "run_no"], "full").filter(
+        (F.col("run_no") >= 1) & (F.col("run_no") < len(runs))
+    )
+    now, before = F.coalesce(F.col("_now"), F.lit(False)), F.coalesce(F.col("_before"), F.lit(False))
+    counts = pairs.groupBy("run_no").agg(
+        F.count_if(now).alias("listed"),
+        F.count_if(before).alias("previous"),
+        F.count_if(now & ~before).alias("added"),
+        F.count_if(before & ~now).alias("dropped"),
+    )
+    return (
+        order.filter(F.col("run_no") >= 1)
+        .join(counts, "run_no", "left")
+        .select(
+            "snapshot_at",
+            *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("listed", "previous", "added", "dropped")],
+        )
+        .withColumn("dropped_share", F.try_divide(F.col("dropped").cast("double"), F.col("previous").cast("double")))
+    )

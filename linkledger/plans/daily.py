@@ -103,6 +103,11 @@ class DailySync:
             self.stage()
         return self._runs
 
+    def passing_runs(self) -> list[dt.datetime]:
+        """Landed syncs whose snapshot passed validation (the staged ones), oldest first."""
+        self.stage()
+        return [t for t in self.runs() if not any(self._validation[t][1:])]
+
     @property
     def staging_path(self) -> str:
         return f"{self.work_dir}/snapshots"
@@ -287,6 +292,13 @@ def snapshot_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return snap.validate_snapshots(rows, projects)
 
 
+def snapshot_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed sync after the first: how many links it added and dropped against the sync before."""
+    sync = _sync(spark, data_dir, with_export=False)
+    runs = sync.passing_runs()
+    return snap.snapshot_churn(staging.read_staged(spark, sync.staging_path), runs).orderBy("snapshot_at")
+
+
 def snapshot_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage every landed sync that passes validation; returns the staged rows read back."""
     sync = _sync(spark, data_dir, with_export=False)
@@ -407,6 +419,29 @@ JOIN ({SNAPSHOT_VALIDATION_SQL}) v USING (snapshot_at)
 WHERE v.null_required = 0 AND v.duplicate_keys = 0
 """
 
+SNAPSHOT_CHURN_SQL = f"""
+WITH v AS ({SNAPSHOT_VALIDATION_SQL}),
+runs AS (SELECT snapshot_at, row_number() OVER (ORDER BY snapshot_at) - 1 AS run_no FROM v
+         WHERE null_required = 0 AND duplicate_keys = 0),
+k AS (SELECT DISTINCT r.run_no, s.parent_account_id, s.sub_account_id, s.project_id
+      FROM ({sqlf.SNAPSHOTS}) s JOIN runs r USING (snapshot_at)),
+pairs AS (
+  SELECT coalesce(n.run_no, b.run_no + 1) AS run_no, n.run_no IS NOT NULL AS now, b.run_no IS NOT NULL AS before
+  FROM k n FULL OUTER JOIN k b
+    ON n.run_no = b.run_no + 1 AND n.parent_account_id = b.parent_account_id
+   AND n.sub_account_id = b.sub_account_id AND n.project_id = b.project_id
+),
+c AS (
+  SELECT run_no, count(*) FILTER (WHERE now) AS listed, count(*) FILTER (WHERE before) AS previous,
+         count(*) FILTER (WHERE now AND NOT before) AS added, count(*) FILTER (WHERE before AND NOT now) AS dropped
+  FROM pairs GROUP BY run_no
+)
+SELECT r.snapshot_at, coalesce(c.listed, 0) AS listed, coalesce(c.previous, 0) AS previous,
+       coalesce(c.added, 0) AS added, coalesce(c.dropped, 0) AS dropped,
+       CASE WHEN coalesce(c.previous, 0) = 0 THEN NULL ELSE coalesce(c.dropped, 0) / c.previous END AS dropped_share
+FROM runs r LEFT JOIN c USING (run_no) WHERE r.run_no >= 1 ORDER BY r.snapshot_at
+"""
+
 RESET_NEWLY_STARTED_SQL = f"SELECT {sqlf.LINK_COLUMNS} FROM ({sqlf.reset('link_state', _FIRST_RUN)})"
 
 MERGE_SNAPSHOT_SQL = f"SELECT {sqlf.LINK_COLUMNS} FROM ({sqlf.merge('link_state', _SNAP_OF_FIRST, _FIRST_RUN)})"
