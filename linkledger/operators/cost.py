@@ -88,3 +88,51 @@ def merge_monthly_cost(links: DataFrame, costs: DataFrame, run_at: dt.datetime |
 def unmatched_cost(links: DataFrame, costs: DataFrame) -> DataFrame:
     """Cost groups that no link covers: charges billed under the reseller that the sync never saw."""
     return costs.join(links.select(*schemas.COST_KEY).distinct(), schemas.COST_KEY, "left_anti")
+
+
+def unlinked_still_billed(links: DataFrame, costs: DataFrame) -> DataFrame:
+    """UNLINKED links whose (project, sub-account) still has a cost group last month."""
+    unlinked = links.filter(F.col("status") == schemas.UNLINKED).select(
+        *schemas.LINK_KEY, "sub_account_name", "unlinked_at"
+    )
+    return unlinked.join(
+        costs.select(*schemas.COST_KEY, F.col("prev_month_cost").alias("last_month_cost"), "cost_currency"),
+        schemas.COST_KEY,
+        "inner",
+    ).select(*schemas.LINK_KEY, "sub_account_name", "unlinked_at", "last_month_cost", "cost_currency")
+
+
+def late_export_share(flat_export: DataFrame, tz: str, close_day: int = 5, close_hour: int = 3) -> DataFrame:
+    """Per invoice month: rows and cost in all, and the part exported after that month's close.
+
+    The close of month M runs on day ``close_day`` of the month after M at
+    ``close_hour`` local time; rows exported later are missed by it.  Months
+    that are not ``yyyyMM`` text are left out.
+    """
+    month = F.col("invoice_month")
+    first_day = F.to_date(F.concat(month, F.lit("01")), "yyyyMMdd")
+    close_date = F.date_add(F.add_months(first_day, 1), close_day - 1)
+    close_at = F.make_timestamp(
+        F.year(close_date), F.month(close_date), F.dayofmonth(close_date), F.lit(close_hour), F.lit(0), F.lit(0), F.lit(tz)
+    )
+    late = F.col("export_time") > F.col("_close_at")
+    rows = flat_export.filter(month.rlike(r"^[0-9]{4}(0[1-9]|1[0-2])$")).withColumn("_close_at", close_at)
+    return (
+        rows.groupBy("invoice_month", "_close_at")
+        .agg(
+            F.count(F.lit(1)).alias("row_count"),
+            F.sum("cost").alias("total_cost"),
+            F.count_if(late).alias("late_rows"),
+            F.sum(F.when(late, F.col("cost"))).alias("late_cost"),
+        )
+        .select(
+            "invoice_month",
+            F.col("_close_at").alias("close_at"),
+            "row_count",
+            "total_cost",
+            "late_rows",
+            F.coalesce(F.col("late_cost"), F.lit(0.0)).alias("late_cost"),
+            F.try_divide(F.col("late_rows").cast("double"), F.col("row_count").cast("double")).alias("late_row_share"),
+        )
+        .orderBy("invoice_month")
+    )

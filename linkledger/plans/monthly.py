@@ -114,6 +114,19 @@ def unmatched_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unlinked_still_billed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """UNLINKED links of the landed state that still had cost last month, largest first."""
+    return cost.unlinked_still_billed(landing.read_links(spark, data_dir), monthly_cost(spark, data_dir)).orderBy(
+        F.col("last_month_cost").desc_nulls_last(), *schemas.LINK_KEY
+    )
+
+
+def export_late_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per invoice month, how many rows and how much cost arrived after that month's close."""
+    flat = flatten_export(landing.read_export(spark, data_dir))
+    return cost.late_export_share(flat, settings.TIME_ZONE, close_hour=settings.MONTHLY_CLOSE_HOUR)
+
+
 def monthly_cost_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly close job over the landed state, with guard and a single committed write."""
     run_at = default_close_time(landing.read_projects(spark, data_dir))
@@ -167,6 +180,29 @@ SELECT * FROM c
 WHERE NOT EXISTS (SELECT 1 FROM link_state l WHERE l.project_id = c.project_id AND l.sub_account_id = c.sub_account_id)
 """
 
+UNLINKED_STILL_BILLED_SQL = f"""
+{_CLOSE}, c AS ({_MONTHLY})
+SELECT l.parent_account_id, l.sub_account_id, l.project_id, l.sub_account_name, l.unlinked_at,
+       c.prev_month_cost AS last_month_cost, c.cost_currency
+FROM link_state l JOIN c ON l.project_id = c.project_id AND l.sub_account_id = c.sub_account_id
+WHERE l.status = 'UNLINKED'
+ORDER BY last_month_cost DESC NULLS LAST, l.parent_account_id, l.sub_account_id, l.project_id
+"""
+
+EXPORT_LATE_SHARE_SQL = f"""
+WITH r AS (
+  SELECT invoice.month AS invoice_month, cost, export_time,
+         timezone('{sqlf.TZ}', (strptime(invoice.month || '01', '%Y%m%d') + INTERVAL 1 MONTH + INTERVAL 4 DAY
+                                + INTERVAL {settings.MONTHLY_CLOSE_HOUR} HOUR)::TIMESTAMP) AS close_at
+  FROM cost_export WHERE regexp_full_match(invoice.month, '[0-9]{{4}}(0[1-9]|1[0-2])')
+)
+SELECT invoice_month, close_at, count(*) AS row_count, sum(cost) AS total_cost,
+       count(*) FILTER (WHERE export_time > close_at) AS late_rows,
+       coalesce(sum(cost) FILTER (WHERE export_time > close_at), 0.0) AS late_cost,
+       count(*) FILTER (WHERE export_time > close_at) / count(*) AS late_row_share
+FROM r GROUP BY invoice_month, close_at ORDER BY invoice_month
+"""
+
 MERGE_MONTHLY_COST_SQL = f"""
 {_CLOSE}, c AS ({_MONTHLY}),
 j AS (
