@@ -1,5 +1,7 @@
 """Monthly cost, guard and alert cases on hand-built rows."""
 
+import datetime as dt
+
 import pytest
 
 from linkledger.functions.timefn import previous_month
@@ -139,3 +141,36 @@ def test_shared_surge_totals_match_the_separate_alerts(spark):
     assert [(r.service_name, r.prev2_cost, r.prev_cost) for r in alerts.subscription_surge_from(totals).collect()] == [
         ("Maps", 1.0, 9.0), ("Support", 15.0, 35.0)
     ]
+
+
+def test_late_share_counts_rows_exported_after_the_close(spark):
+    close = ts("2026-10-04 18:00:00")  # 03:00 in Tokyo on the 5th of the next month
+    just_after = close + dt.timedelta(microseconds=1)
+    rows = [
+        ("S1", "p1", "202609", 4.0, "JPY", close, None),
+        ("S1", "p1", "202609", 6.0, "JPY", just_after, None),
+        ("S1", None, "202609", None, "JPY", just_after, None),
+        ("S1", "p1", "2026-9", 1.0, "JPY", just_after, None),
+    ]
+    got = cost.late_export_share(flatten_export(export_df(spark, rows)), "Asia/Tokyo").collect()
+    assert len(got) == 1
+    r = got[0]
+    assert (r.invoice_month, r.close_at, r.row_count, r.total_cost, r.late_rows, r.late_cost) == (
+        "202609", close.replace(tzinfo=None), 3, 10.0, 2, 6.0
+    )
+    assert r.late_row_share == 2 / 3
+
+
+def test_unlinked_links_still_billed(spark):
+    links = links_df(
+        spark,
+        link(project_id="gone", status="UNLINKED", unlinked_at=ts("2026-09-20 17:00:00")),
+        link(project_id="gone-quiet", status="UNLINKED", unlinked_at=ts("2026-09-20 17:00:00")),
+        link(project_id="live"),
+    )
+    costs = spark.createDataFrame(
+        [("gone", "S1", 12.5, "JPY", 1), ("live", "S1", 3.0, "JPY", 1)],
+        "project_id string, sub_account_id string, prev_month_cost double, cost_currency string, currency_count long",
+    )
+    got = cost.unlinked_still_billed(links, costs).collect()
+    assert [(r.project_id, r.last_month_cost, r.cost_currency) for r in got] == [("gone", 12.5, "JPY")]
