@@ -41,6 +41,10 @@ class StateRejected(RuntimeError):
     """A state table failed validation; the sync refuses to resume from it."""
 
 
+class PartialListing(SnapshotRejected):
+    """A run would unlink more of the live links than the sync allows: the listing is likely partial."""
+
+
 # Cumulative billing history: earliest month key and net cost per (project, sub-account).
 HISTORY = T.StructType(
     [
@@ -75,6 +79,8 @@ class DailySync:
     work_dir: str
     parent_id: str = settings.PARENT_ACCOUNT_ID
     tz: str = settings.TIME_ZONE
+    # Refuse a run that would unlink more than this share of the live links (None: no limit).
+    max_unlink_share: float | None = None
     reports: list[dict] = field(default_factory=list)
 
     def __post_init__(self):
@@ -194,9 +200,18 @@ class DailySync:
             *[F.count_if(change == k).alias(k) for k in (lc.INSERTED, lc.RELINKED, lc.UPDATED, lc.UNCHANGED)],
             F.count_if(change == lc.UNLINKED_NOW).alias("unlinked"),
         ).select(*schemas.LINK_COLUMNS)
-        committed = self.store.commit(new, run_at)
-        counts = obs.get
-        counts = {k: int(counts.get(k) or 0) for k in ("inserted", "relinked", "updated", "unchanged", "unlinked")}
+        counts: dict = {}
+
+        def check() -> None:
+            seen = obs.get
+            counts.update({k: int(seen.get(k) or 0) for k in ("inserted", "relinked", "updated", "unchanged", "unlinked")})
+            live = counts["updated"] + counts["unchanged"] + counts["unlinked"]
+            if self.max_unlink_share is not None and live and counts["unlinked"] / live > self.max_unlink_share:
+                raise PartialListing(
+                    f"run {run_at.isoformat()} would unlink {counts['unlinked']} of {live} live links; not committed"
+                )
+
+        committed = self.store.commit(new, run_at, check)
         counts["project_count"] = int(self._validation[run_at][0])
         counts["snapshot_at"] = run_at
         self.reports.append(counts)

@@ -102,11 +102,18 @@ class StateStore:
         )
         return rows.join(F.broadcast(newest.select("version", "run_at")), "version").drop("version")
 
-    def commit(self, links: DataFrame, run_at: dt.datetime | str) -> DataFrame:
-        """Write ``links`` as the state after ``run_at``, log the commit, and return the written rows."""
+    def commit(self, links: DataFrame, run_at: dt.datetime | str, check=None) -> DataFrame:
+        """Write ``links`` as the state after ``run_at``, log the commit, and return the written rows.
+
+        ``check``, when given, runs after the write and before the log row: if
+        it raises, the written folder is never committed and readers keep the
+        previous version.
+        """
         path = f"{self.root}/versions/{run_key(run_at)}-{uuid.uuid4().hex[:8]}"
         rows = conform_links(links) if self.schema is schemas.LINKS else links.select(*self.schema.fieldNames())
         rows.write.mode("errorifexists").parquet(path)
+        if check is not None:
+            check()
         now = dt.datetime.now(dt.timezone.utc)
         entry = self.spark.createDataFrame([(instant(run_at), path, now)], COMMIT_LOG)
         entry.coalesce(1).write.mode("append").json(self._log_path)

@@ -148,3 +148,21 @@ def test_monthly_close_matches_model(spark, data_root):
     brute.monthly_close(state, export, brute.close_time(projects))
     ok, msg = same_rows(spark_rows(monthly.monthly_cost_close(spark, data_dir)), _model_rows(state))
     assert ok, msg
+
+
+def test_partial_listing_guard_refuses_the_run_and_keeps_the_last_commit(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    _, model, _, _ = brute.fold(data_dir)
+    first_unlinking = next(i for i, (_, c, _) in enumerate(model) if c["unlinked"] > 0)
+    sync = daily.DailySync.landed(spark, data_dir, max_unlink_share=0.0)
+    runs = sync.runs()
+    with pytest.raises(daily.PartialListing):
+        sync.fold(daily.landing.read_links(spark, data_dir))
+    latest = sync.store.latest()
+    if first_unlinking == 0:
+        assert latest is None
+    else:
+        assert latest[0] == runs[first_unlinking - 1]
+    lenient = daily.DailySync.landed(spark, data_dir, max_unlink_share=1.0)
+    ok, msg = same_rows(spark_rows(lenient.fold(daily.landing.read_links(spark, data_dir))), spark_rows(daily.daily_link_sync(spark, data_dir)))
+    assert ok, msg
