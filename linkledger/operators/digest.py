@@ -8,7 +8,8 @@ leave the executors; the full result is never collected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,6 +39,46 @@ def line_of(result: DataFrame, labels: dict[str, str] | None = None):
     return F.concat_ws(" | ", *parts)
 
 
+def sort_order(result: DataFrame) -> list[Column] | None:
+    """The columns that put ``result`` in its own order, ties settled by every column; None if they can't be told.
+
+    The order is read from the analysed query, so it is exactly what its ORDER BY means.  It can't be told
+    from the result if the query sorts by something that it doesn't return.
+    """
+    plan = result._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("GlobalLimit", "LocalLimit", "SubqueryAlias"):
+        plan = plan.children().apply(0)
+    keys = []
+    if plan.nodeName() == "Sort":
+        for i in range(plan.order().size()):
+            key = plan.order().apply(i)
+            column = F.expr(key.child().sql())
+            last = "LAST" in key.nullOrdering().sql()
+            if "DESC" in key.direction().sql():
+                keys.append(column.desc_nulls_last() if last else column.desc_nulls_first())
+            else:
+                keys.append(column.asc_nulls_last() if last else column.asc_nulls_first())
+    else:
+        while plan.nodeName() == "Project" and plan.children().size() == 1:
+            plan = plan.children().apply(0)
+            if plan.nodeName() == "Sort":
+                return None
+    order = [*keys, *[result[f"`{f.name}`"] for f in result.schema.fields if _orderable(f.dataType)]]
+    try:
+        result.orderBy(*order)
+    except AnalysisException:  # two output columns of one name, or a key that the result hides
+        return None
+    return order
+
+
+def _orderable(kind: T.DataType) -> bool:
+    if isinstance(kind, (T.MapType, T.VariantType)):
+        return False
+    if isinstance(kind, T.ArrayType):
+        return _orderable(kind.elementType)
+    return not isinstance(kind, T.StructType) or all(_orderable(f.dataType) for f in kind.fields)
+
+
 def alert_digest(
     result: DataFrame,
     rule: str,
@@ -47,15 +88,16 @@ def alert_digest(
 ) -> DataFrame:
     """The digest of an ordered result: no row when it is empty, else one (rule, text, result_count, truncated).
 
-    ``result`` must already be in digest order (a sorted DataFrame, possibly
-    persisted).  Rows are numbered in that order first: a global sort is
-    range-partitioned, so ``monotonically_increasing_id`` grows with the sort
-    order across and within partitions.  The first ``max_rows`` numbers are
-    then taken with a top-k, so the digest order never depends on how the
-    rows reach the final task.  The row count comes from a separate global count.
+    ``result`` must be in digest order.  Its sort keys are taken over, so each task keeps only its first
+    ``max_rows`` rows and nothing is sorted as a whole.  Where the keys can't be told, the whole result is sorted as
+    it asks and numbered: a global sort is range-partitioned, so ``monotonically_increasing_id`` grows with it.
+    The row count comes from a separate global count.
     """
-    numbered = result.withColumn("_pos", F.monotonically_increasing_id())
-    top = numbered.orderBy("_pos").limit(max_rows)
+    order = sort_order(result)
+    if order:
+        top = result.orderBy(*order).limit(max_rows).withColumn("_pos", F.monotonically_increasing_id())
+    else:
+        top = result.withColumn("_pos", F.monotonically_increasing_id()).orderBy("_pos").limit(max_rows)
     entries = top.select(F.struct(F.col("_pos").alias("pos"), line_of(result, labels).alias("line")).alias("_e"))
     entry_type = entries.schema["_e"].dataType
     count = result.agg(F.count(F.lit(1)).alias("_n"))

@@ -13,7 +13,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from linkledger.functions.timefn import instant
 
@@ -56,73 +55,6 @@ def rule_titles(rules: DataFrame) -> dict[str, str]:
     return {r.name: r.message for r in rules.select("name", "message").collect()}
 
 
-def _words_at_top_level(query: str):
-    """(position, upper-case word) of each bare word outside brackets, quotes and comments."""
-    i, n, depth = 0, len(query), 0
-    while i < n:
-        ch = query[i]
-        if ch in "'\"`":
-            j = i + 1
-            while j < n and query[j] != ch:
-                j += 2 if query[j] == "\\" and ch != "`" else 1
-            i = j + 1
-            continue
-        if query.startswith("--", i):
-            j = query.find("\n", i)
-            i = n if j < 0 else j + 1
-            continue
-        if query.startswith("/*", i):
-            j = query.find("*/", i + 2)
-            i = n if j < 0 else j + 2
-            continue
-        if ch == "(":
-            depth += 1
-        elif ch == ")":
-            depth -= 1
-        elif ch.isalpha() or ch == "_":
-            j = i
-            while j < n and (query[j].isalnum() or query[j] == "_"):
-                j += 1
-            if depth == 0:
-                yield i, query[i:j].upper()
-            i = j
-            continue
-        i += 1
-
-
-def with_tiebreak(query: str, ordinals: list[int]) -> str:
-    """The query with its output columns (by ordinal) appended to its final ordering.
-
-    A rule's own ORDER BY decides the digest order; rows it leaves tied are
-    then ordered by every output column, so the first rows of a digest do
-    not depend on how the data happened to be partitioned.
-    """
-    if not ordinals:
-        return query
-    body = query.rstrip().rstrip(";").rstrip()
-    words = list(_words_at_top_level(body))
-    order_at = None
-    for k in range(len(words) - 1):
-        if words[k][1] == "ORDER" and words[k + 1][1] == "BY":
-            order_at = k
-    start = order_at if order_at is not None else 0
-    tail_at = next((p for p, w in words[start:] if w in ("LIMIT", "OFFSET")), len(body))
-    keys = ", ".join(str(o) for o in ordinals)
-    addition = f", {keys}" if order_at is not None else f"ORDER BY {keys}"
-    # A new line ends any trailing line comment before the added keys.
-    return f"{body[:tail_at].rstrip()}\n{addition}\n{body[tail_at:]}".rstrip()
-
-
-def _orderable(t: T.DataType) -> bool:
-    if isinstance(t, (T.MapType, T.VariantType)):
-        return False
-    if isinstance(t, T.ArrayType):
-        return _orderable(t.elementType)
-    if isinstance(t, T.StructType):
-        return all(_orderable(f.dataType) for f in t.fields)
-    return True
-
-
 class RuleRunner:
     """Evaluates rules against one link state and one export, as of one instant."""
 
@@ -141,12 +73,6 @@ class RuleRunner:
         self._sql(f"SELECT * FROM (\n{rule.query}\n) AS rule_result")
         return self._sql(rule.query)
 
-    def ordered(self, rule: Rule) -> DataFrame:
-        """The rule's result in digest order: its own ORDER BY, then every output column."""
-        plain = self.result(rule)
-        ordinals = [i + 1 for i, f in enumerate(plain.schema.fields) if _orderable(f.dataType)]
-        return self._sql(with_tiebreak(rule.query, ordinals))
-
     def hit_count(self, rule: Rule) -> DataFrame:
         """One row: rule, channel and the number of result rows (also when zero)."""
         rows = self._sql(f"SELECT * FROM (\n{rule.query}\n) AS rule_result")

@@ -7,8 +7,9 @@ state is the landed link state and the export is cut at the alert time.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
-from pyspark import StorageLevel
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,13 +18,16 @@ from linkledger import settings
 from linkledger.functions.timefn import instant
 from linkledger.operators import alerts
 from linkledger.operators.digest import DIGEST, alert_digest, union_all
-from linkledger.operators.rules import RuleRunner, routed_rules, rule_titles
+from linkledger.operators.rules import Rule, RuleRunner, routed_rules, rule_titles
 from linkledger.plans import sql_fragments as sqlf
 from linkledger.plans.reports import alert_time
 from linkledger.sources import landing
+from linkledger.sources.state import missing_path
 from linkledger.sources.outbox import read_outbox, write_outbox
 from linkledger.sources.workspace import new_work_dir, shared_root
 
+log = logging.getLogger(__name__)
+
 HIT_COUNTS = T.StructType(
     [
         T.StructField("rule", T.StringType()),
@@ -32,6 +36,16 @@ HIT_COUNTS = T.StructType(
     ]
 )
 
+MESSAGE = T.StructType(
+    [
+        T.StructField("rule", T.StringType()),
+        T.StructField("channel", T.StringType()),
+        T.StructField("text", T.StringType()),
+        T.StructField("result_count", T.LongType()),
+        T.StructField("truncated", T.BooleanType()),
+    ]
+)
+
 # Built-in alerts by rule name: the digest of each uses the title of the rule of that name.
 BUILTIN_ALERTS = ["newly_started", "zero_cost", "never_billed", "cost_surge", "subscription_surge"]
 
@@ -53,11 +67,17 @@ def builtin_results(links: DataFrame, surge_totals: DataFrame, tz: str = setting
 
 
 def rule_hit_counts(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
-    """Per enabled rule: its channel after routing and how many rows it returned."""
+    """Per enabled rule: its channel after routing and how many rows it returned (NULL if it failed)."""
     runner = _runner(spark, data_dir, as_of)
-    rules = routed_rules(landing.read_rules(spark, data_dir), landing.read_routes(spark, data_dir))
-    frames = [runner.hit_count(r) for r in rules]
-    return union_all(frames, HIT_COUNTS, spark)
+    rows = []
+    for rule in routed_rules(landing.read_rules(spark, data_dir), landing.read_routes(spark, data_dir)):
+        try:
+            count = runner.hit_count(rule).first().result_count
+        except PySparkException as error:
+            log.error("alert rule %s failed: %s", rule.name, error)
+            count = None
+        rows.append((rule.name, rule.channel, count))
+    return spark.createDataFrame(rows, HIT_COUNTS)
 
 
 def never_billed_digest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,48 +100,59 @@ def builtin_alert_digests(spark: SparkSession, data_dir: str, as_of: dt.datetime
     return union_all(frames, DIGEST, spark)
 
 
-def evaluate_rules(
-    spark: SparkSession,
-    runner: RuleRunner,
-    rules_df: DataFrame,
-    routes_df: DataFrame,
-    held: list[DataFrame] | None = None,
-) -> DataFrame:
-    """Digest rows (rule, channel, text, result_count, truncated) of every enabled rule that returned rows.
+def evaluate_rules(runner: RuleRunner, rules: list[Rule]) -> tuple[list[tuple], dict[str, str]]:
+    """Outgoing messages of the rules that returned rows, and the errors of those that failed, by rule name.
 
-    A digest reads its result twice (top rows and row count).  With ``held``,
-    each result is persisted so the rule runs once, and appended to ``held``
-    for the caller to release after the digests are written.
+    Each rule runs by itself, so a broken one doesn't keep the others from being delivered.  A message is a
+    tuple (rule, channel, text, result_count, truncated) with at most ``settings.DIGEST_ROWS`` lines of text.
     """
-    frames = []
-    for rule in routed_rules(rules_df, routes_df):
-        result = runner.ordered(rule)
-        if held is not None:
-            result = result.persist(StorageLevel.MEMORY_AND_DISK)
-            held.append(result)
-        digest = alert_digest(result, rule.name, rule.message)
-        frames.append(digest.withColumn("channel", F.lit(rule.channel).cast("string")))
-    if not frames:
-        return spark.createDataFrame([], T.StructType(DIGEST.fields + [T.StructField("channel", T.StringType())]))
-    return union_all(frames, None, spark)
+    messages, failed = [], {}
+    for rule in rules:
+        try:
+            digest = alert_digest(runner.result(rule), rule.name, rule.message).first()
+        except PySparkException as error:
+            log.error("alert rule %s failed: %s", rule.name, error)
+            failed[rule.name] = str(error)
+            continue
+        if digest:
+            messages.append((rule.name, rule.channel, digest.text, digest.result_count, digest.truncated))
+    return messages, failed
 
 
 def alert_run(
-    spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None, outbox: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: dt.datetime | None = None,
+    outbox: str | None = None,
+    names: list[str] | None = None,
 ) -> DataFrame:
-    """Evaluate every enabled rule and record one outgoing message per rule with rows; returns the run's outbox."""
+    """Evaluate the enabled rules and record one outgoing message per rule with rows; returns the run's outbox.
+
+    With ``names`` only those rules run, and messages that the run's outbox holds of other rules stay.
+    """
     runner = _runner(spark, data_dir, as_of)
+    new = outbox is None
     outbox = outbox or new_work_dir(spark, "outbox")
-    held: list[DataFrame] = []
-    try:
-        rules, routes = landing.read_rules(spark, data_dir), landing.read_routes(spark, data_dir)
-        write_outbox(evaluate_rules(spark, runner, rules, routes, held), outbox, runner.as_of)
-    finally:
-        for result in held:
-            result.unpersist()
+    rules = routed_rules(landing.read_rules(spark, data_dir), landing.read_routes(spark, data_dir))
+    if unknown := set(names or ()) - {r.name for r in rules}:
+        raise ValueError(f"no enabled rule of that name: {sorted(unknown)}")
+    messages, _ = evaluate_rules(runner, [r for r in rules if names is None or r.name in names])
+    if names is not None and not new:
+        messages += [tuple(r) for r in _sent(spark, outbox, runner.as_of) if r.rule not in names]
+    write_outbox(spark.createDataFrame(messages or [(None,) * 5], MESSAGE), outbox, runner.as_of)
     return read_outbox(spark, outbox, runner.as_of)
 
 
+def _sent(spark: SparkSession, outbox: str, run_at: dt.datetime) -> list:
+    """The messages that a run's outbox holds already: one for each rule at most."""
+    try:
+        return read_outbox(spark, outbox, run_at).select(*MESSAGE.fieldNames()).collect()
+    except AnalysisException as error:
+        if not missing_path(error):
+            raise
+        return []
+
+
 # -- reference SQL (DuckDB, over the landed tables as views) ------------------------------------
 
 NEVER_BILLED_DIGEST_SQL = f"""

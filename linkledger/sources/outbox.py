@@ -17,7 +17,10 @@ from linkledger.sources.state import run_key
 
 
 def write_outbox(messages: DataFrame, path: str, run_at: dt.datetime | str) -> None:
-    """Write (rule, channel, text, result_count, truncated) rows as the outbox of ``run_at``."""
+    """Write (rule, channel, text, result_count, truncated) rows as the outbox of ``run_at``.
+
+    A row with a NULL rule is no message; alone, it empties the run's outbox.
+    """
     (
         messages.select(
             "rule",
@@ -37,7 +40,7 @@ def write_outbox(messages: DataFrame, path: str, run_at: dt.datetime | str) -> N
 
 def read_outbox(spark: SparkSession, path: str, run_at: dt.datetime | str | None = None) -> DataFrame:
     stored = T.StructType(schemas.OUTBOX.fields + [T.StructField("run", T.StringType())])
-    rows = spark.read.schema(stored).parquet(path)
+    rows = spark.read.schema(stored).parquet(path).filter(F.col("rule").isNotNull())
     if run_at is not None:
         rows = rows.filter(F.col("run") == run_key(run_at))
     return rows.select(*schemas.OUTBOX.fieldNames())

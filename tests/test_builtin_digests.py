@@ -57,3 +57,7 @@ def test_alert_run_records_one_message_per_rule_with_rows(spark, data_root, scra
     again = {r.rule for r in alerting.alert_run(spark, data_dir, outbox=outbox).collect()}
     assert again == set(first)
     assert alerting.read_outbox(spark, outbox).count() == len(first)
+
+    assert {r.rule for r in alerting.alert_run(spark, data_dir, outbox=outbox, names=[min(first)]).collect()} == set(first)
+    with pytest.raises(ValueError):
+        alerting.alert_run(spark, data_dir, outbox=outbox, names=["no such rule"])

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from linkledger.functions.render import python_float_text
 from linkledger.operators.digest import alert_digest
-from linkledger.operators.rules import Rule, RuleRunner, routed_rules, with_tiebreak
+from linkledger.operators.rules import Rule, RuleRunner, routed_rules
 from linkledger import schemas
+from linkledger.plans.alerting import evaluate_rules
 from tests.rows import link, links_df, ts
 
 
@@ -64,18 +65,16 @@ def test_null_float_prints_none(spark):
 
 
 @pytest.mark.parametrize(
-    "query, expected",
-    [
-        ("SELECT a, b FROM t ORDER BY b DESC", "SELECT a, b FROM t ORDER BY b DESC\n, 1, 2"),
-        ("SELECT a FROM t", "SELECT a FROM t\nORDER BY 1"),
-        ("SELECT a FROM t ORDER BY a LIMIT 5;", "SELECT a FROM t ORDER BY a\n, 1\nLIMIT 5"),
-        ("SELECT a, sum(x) OVER (ORDER BY a) FROM t", "SELECT a, sum(x) OVER (ORDER BY a) FROM t\nORDER BY 1, 2"),
-        ("SELECT 'order by' AS a FROM t -- order by later\n", "SELECT 'order by' AS a FROM t -- order by later\nORDER BY 1"),
-    ],
+    "order, first",
+    [("ORDER BY ALL", "a"), ("ORDER BY offset DESC", "c"), ("", "a"), ("ORDER BY size DESC LIMIT 2", "b"), ("ORDER BY -hidden", "c")],
 )
-def test_tiebreak_extends_the_final_ordering(query, expected):
-    ordinals = [1, 2] if "a, b" in query or "sum(x)" in query else [1]
-    assert with_tiebreak(query, ordinals) == expected
+def test_digest_follows_the_order_of_the_query(spark, order, first):
+    table = spark.createDataFrame([("a", 1, 2, 1), ("b", 1, 3, 2), ("c", 5, 1, 3)], "name string, offset int, size int, hidden int")
+    result = spark.sql(f"SELECT name, offset, size FROM {{t}} {order}", t=table)
+    digest = alert_digest(result, "r", "T")
+    assert digest.first().text.startswith(f"*T*\n```name: {first} ")
+    if "hidden" not in order:
+        assert "rangepartitioning" not in digest._jdf.queryExecution().executedPlan().toString()
 
 
 def _runner(spark):
@@ -92,7 +91,7 @@ def _runner(spark):
 def test_rule_digest_breaks_ties_by_every_column(spark):
     runner = _runner(spark)
     rule = Rule("r", "SELECT sub_account_name, project_id FROM {links} WHERE status = 'ACTIVE' ORDER BY sub_account_name", "#c", "T")
-    text = alert_digest(runner.ordered(rule), rule.name, rule.message).first().text
+    text = alert_digest(runner.result(rule), rule.name, rule.message).first().text
     assert text == "*T*\n```sub_account_name: Same | project_id: a\nsub_account_name: Same | project_id: b```"
 
 
@@ -151,3 +150,15 @@ def test_digest_order_holds_over_a_persisted_many_partition_sort(spark):
     assert lines[1] == "```project_id: p0999"
     assert lines[2:50] == [f"project_id: p{i:04d}" for i in range(998, 950, -1)]
     assert lines[50] == "project_id: p0950```"
+
+
+def test_a_broken_rule_does_not_stop_the_others(spark):
+    rules = [
+        Rule("good", "SELECT project_id FROM {links} ORDER BY ALL", "#c", "Good"),
+        Rule("no-such-column", "SELECT nothing FROM {links}", "#c", "Bad"),
+        Rule("fails-on-a-row", "SELECT raise_error('made up') FROM {links}", "#c", "Bad"),
+        Rule("empty", "SELECT project_id FROM {links} WHERE false", "#c", "Empty"),
+    ]
+    messages, failed = evaluate_rules(_runner(spark), rules)
+    assert messages == [("good", "#c", "*Good*\n```project_id: a\nproject_id: b\nproject_id: c```", 3, False)]
+    assert set(failed) == {"no-such-column", "fails-on-a-row"}
