@@ -24,15 +24,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructTy
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, schema: T.StructType, files_per_trigger: int = 1
+    spark: SparkSession, data_dir: str, name: str, schema: T.StructType, files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Streaming read of one landed table: each new file is a micro-batch.
+    """Streaming read of one landed table; each micro-batch takes all new files, or ``files_per_trigger`` of them.
 
     A folder dataset is watched directly.  A single-file dataset is read from
     its parent folder with a file-name filter, since a file source needs a folder.
     """
     path = table_path(data_dir, name)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if "://" not in path and not path.startswith("file:") and os.path.isfile(path):
         return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
     return reader.parquet(path)
