@@ -12,10 +12,11 @@ from __future__ import annotations
 import datetime as dt
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UTC = dt.timezone.utc
+_EPOCH = dt.datetime(1970, 1, 1, tzinfo=UTC)
 
 
 def instant(value: dt.datetime | str) -> dt.datetime:
@@ -30,6 +31,26 @@ def instant(value: dt.datetime | str) -> dt.datetime:
     return value.astimezone(UTC)
 
 
+def from_micros(value: int) -> dt.datetime:
+    """The instant of a number of microseconds since 1970.
+
+    Rows collected from Spark hold timestamps without a zone, in the zone of the machine that asks.  Jobs
+    therefore collect ``unix_micros`` and come back through here, which gives the same instant everywhere.
+    """
+    return _EPOCH + dt.timedelta(microseconds=value)
+
+
+def to_micros(value: dt.datetime | str) -> int:
+    """Microseconds since 1970 of an instant."""
+    return (instant(value) - _EPOCH) // dt.timedelta(microseconds=1)
+
+
+def latest_instant(rows: DataFrame, column: str) -> dt.datetime | None:
+    """The largest timestamp of a column, or None if it has none."""
+    last = rows.agg(F.max(F.unix_micros(column))).first()[0]
+    return None if last is None else from_micros(last)
+
+
 def ts_lit(value: dt.datetime | str) -> Column:
     """A timestamp literal for an instant."""
     return F.lit(instant(value)).cast("timestamp")

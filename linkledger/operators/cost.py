@@ -85,38 +85,40 @@ def merge_monthly_cost(links: DataFrame, costs: DataFrame, run_at: dt.datetime |
     return j.select(*[replaced[c].alias(c) if c in replaced else F.col(c) for c in schemas.LINK_COLUMNS])
 
 
-def unmatched_cost(links: DataFrame, costs: DataFrame) -> DataFrame:
-    """Cost groups that no link covers: charges billed under the reseller that the sync never saw."""
-    return costs.join(links.select(*schemas.COST_KEY).distinct(), schemas.COST_KEY, "left_anti")
+def unmatched_cost(keys: DataFrame, costs: DataFrame) -> DataFrame:
+    """Cost groups with a positive total whose (project, sub-account) is not among ``keys``."""
+    return costs.filter(F.col("prev_month_cost") > 0).join(keys.select(*schemas.COST_KEY).distinct(), schemas.COST_KEY, "left_anti")
 
 
-def unlinked_still_billed(links: DataFrame, costs: DataFrame) -> DataFrame:
-    """UNLINKED links whose (project, sub-account) still has a cost group last month."""
-    unlinked = links.filter(F.col("status") == schemas.UNLINKED).select(
-        *schemas.LINK_KEY, "sub_account_name", "unlinked_at"
+def unlinked_still_billed(links: DataFrame, flat_export: DataFrame, month: str, cutoff: dt.datetime | str) -> DataFrame:
+    """UNLINKED links with a positive cost in an invoice month for usage that began after they were unlinked."""
+    unlinked = links.filter(F.col("status") == schemas.UNLINKED).select(*schemas.LINK_KEY, "sub_account_name", "unlinked_at")
+    rows = flat_export.filter((F.col("invoice_month") == month) & (F.col("export_time") <= ts_lit(cutoff)))
+    after = rows.join(unlinked, schemas.COST_KEY).filter(F.col("usage_start_time") >= F.col("unlinked_at"))
+    return (
+        after.groupBy(*schemas.LINK_KEY, "sub_account_name", "unlinked_at")
+        .agg(F.sum("cost").alias("last_month_cost"), F.min("currency").alias("cost_currency"))
+        .filter(F.col("last_month_cost") > 0)
     )
-    return unlinked.join(
-        costs.select(*schemas.COST_KEY, F.col("prev_month_cost").alias("last_month_cost"), "cost_currency"),
-        schemas.COST_KEY,
-        "inner",
-    ).select(*schemas.LINK_KEY, "sub_account_name", "unlinked_at", "last_month_cost", "cost_currency")
 
 
 def late_export_share(flat_export: DataFrame, tz: str, close_day: int = 5, close_hour: int = 3) -> DataFrame:
     """Per invoice month: rows and cost in all, and the part exported after that month's close.
 
     The close of month M runs on day ``close_day`` of the month after M at
-    ``close_hour`` local time; rows exported later are missed by it.  Months
-    that are not ``yyyyMM`` text are left out.
+    ``close_hour`` local time; rows exported later are missed by it.  A month
+    that is not ``yyyyMM`` text has no close: NULL times and late figures.
     """
     month = F.col("invoice_month")
-    first_day = F.to_date(F.concat(month, F.lit("01")), "yyyyMMdd")
+    known = F.when(month.rlike(r"^[0-9]{4}(0[1-9]|1[0-2])$"), month)
+    first_day = F.to_date(F.concat(known, F.lit("01")), "yyyyMMdd")
     close_date = F.date_add(F.add_months(first_day, 1), close_day - 1)
     close_at = F.make_timestamp(
         F.year(close_date), F.month(close_date), F.dayofmonth(close_date), F.lit(close_hour), F.lit(0), F.lit(0), F.lit(tz)
     )
     late = F.col("export_time") > F.col("_close_at")
-    rows = flat_export.filter(month.rlike(r"^[0-9]{4}(0[1-9]|1[0-2])$")).withColumn("_close_at", close_at)
+    rows = flat_export.withColumn("_close_at", close_at)
+    closed = F.col("_close_at").isNotNull()
     return (
         rows.groupBy("invoice_month", "_close_at")
         .agg(
@@ -130,9 +132,9 @@ def late_export_share(flat_export: DataFrame, tz: str, close_day: int = 5, close
             F.col("_close_at").alias("close_at"),
             "row_count",
             "total_cost",
-            "late_rows",
-            F.coalesce(F.col("late_cost"), F.lit(0.0)).alias("late_cost"),
-            F.try_divide(F.col("late_rows").cast("double"), F.col("row_count").cast("double")).alias("late_row_share"),
+            F.when(closed, F.col("late_rows")).alias("late_rows"),
+            F.when(closed, F.coalesce(F.col("late_cost"), F.lit(0.0))).alias("late_cost"),
+            F.when(closed, F.col("late_rows") / F.col("row_count")).alias("late_row_share"),
         )
         .orderBy("invoice_month")
     )

@@ -128,78 +128,43 @@ def mark_unlinked(links: DataFrame, run_at: dt.datetime | str) -> DataFrame:
     return links.select(*cols)
 
 
-def month_key(month: Column) -> Column:
-    """A ``yyyyMM`` string as an integer, so its minimum is a hash aggregate; other text gives NULL."""
-    return F.when(month.rlike(r"^[0-9]{6}$"), month.cast("int"))
-
-
-def month_text(key: Column) -> Column:
-    return F.lpad(key.cast("string"), 6, "0")
-
-
 def billed_history(flat_export: DataFrame) -> DataFrame:
-    """Per (project, sub-account) over all export rows: earliest invoice month and net cost, kept when positive.
+    """Per (project, sub-account) over all export rows: smallest invoice month and net cost, kept when positive.
 
-    The earliest month counts rows of any cost, zero included.  NULL costs are ignored.
+    The smallest month is that of any row, also one of zero cost, as text.  NULL costs are ignored.
     """
+    return _billed(flat_export.groupBy("project_id", "sub_account_id", "invoice_month").agg(F.sum("cost").alias("cost")))
+
+
+def _billed(months: DataFrame) -> DataFrame:
+    """``billed_history`` from costs already summed by month: the text minimum only meets that small table."""
     return (
-        flat_export.groupBy("project_id", "sub_account_id")
-        .agg(F.min(month_key(F.col("invoice_month"))).alias("_m"), F.sum("cost").alias("total_cost"))
+        months.groupBy("project_id", "sub_account_id")
+        .agg(F.min("invoice_month").alias("first_billed_month"), F.sum("cost").alias("total_cost"))
         .filter(F.col("total_cost") > 0)
-        .select("project_id", "sub_account_id", month_text(F.col("_m")).alias("first_billed_month"), "total_cost")
     )
 
 
-def history_by_run(
-    flat_export: DataFrame, run_times: list[dt.datetime], after: dt.datetime | None = None
-) -> DataFrame:
+def history_by_run(flat_export: DataFrame, run_times: list[dt.datetime]) -> DataFrame:
     """Export history pre-aggregated once for a sequence of runs.
 
     Each export row is assigned the index of the first run whose timestamp is
     at or after its ``export_time`` (rows exported after the last run are
-    dropped, and with ``after`` so are rows exported at or before it, which an
-    earlier committed history already holds), and rows are aggregated per
-    (project, sub-account, run index).  ``billed_history_as_of`` then rebuilds
-    the history any run saw from this small table, so a backfill over many
-    runs scans the export once, and a daily run reads only the rows exported
-    since the previous commit.
+    dropped), and rows are aggregated per (project, sub-account, invoice month,
+    run index).  ``billed_history_as_of`` then rebuilds the history any run saw
+    from this small table, so a backfill over many runs scans the export once.
+    Every sync reads the whole export, because rows may land long after their
+    ``export_time``.
     """
     runs = F.array(*[ts_lit(t) for t in run_times])
     index = F.size(F.filter(runs, lambda t: t < F.col("export_time")))
     rows = flat_export.filter(F.col("export_time") <= ts_lit(run_times[-1]))
-    if after is not None:
-        rows = rows.filter(F.col("export_time") > ts_lit(after))
-    return rows.groupBy("project_id", "sub_account_id", index.alias("run_index")).agg(
-        F.min(month_key(F.col("invoice_month"))).alias("min_month"), F.sum("cost").alias("cost")
-    )
+    return rows.groupBy("project_id", "sub_account_id", "invoice_month", index.alias("run_index")).agg(F.sum("cost").alias("cost"))
 
 
-def cumulative_history(history_runs: DataFrame, run_index: int, base: DataFrame | None = None) -> DataFrame:
-    """Per (project, sub-account): earliest month key and net cost over runs up to ``run_index``.
-
-    ``base`` is an earlier committed cumulative history (same columns) that
-    the run windows continue.
-    """
-    parts = history_runs.filter(F.col("run_index") <= run_index).select("project_id", "sub_account_id", "min_month", "cost")
-    if base is not None:
-        parts = parts.unionByName(base.select("project_id", "sub_account_id", "min_month", "cost"))
-    return parts.groupBy("project_id", "sub_account_id").agg(
-        F.min("min_month").alias("min_month"), F.sum("cost").alias("cost")
-    )
-
-
-def billed_history_as_of(history_runs: DataFrame, run_index: int, base: DataFrame | None = None) -> DataFrame:
+def billed_history_as_of(history_runs: DataFrame, run_index: int) -> DataFrame:
     """``billed_history`` over the export rows that run ``run_index`` could see."""
-    return (
-        cumulative_history(history_runs, run_index, base)
-        .filter(F.col("cost") > 0)
-        .select(
-            "project_id",
-            "sub_account_id",
-            month_text(F.col("min_month")).alias("first_billed_month"),
-            F.col("cost").alias("total_cost"),
-        )
-    )
+    return _billed(history_runs.filter(F.col("run_index") <= run_index))
 
 
 def merge_billed(

@@ -3,7 +3,7 @@
 A daily run validates its snapshot, then applies reset, merge, unlink and
 billing latch with one timestamp and writes the new state once, as a new
 committed version.  A backfill folds the landed syncs oldest first.  It stages
-and validates all snapshots in one pass and pre-aggregates the export once per
+and validates the snapshots of its runs in one pass and pre-aggregates the export once per
 run window, so each run only joins the previous state with its own staged
 snapshot and a small history table.
 """
@@ -20,14 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkledger import schemas, settings
-from linkledger.functions.timefn import instant
+from linkledger.functions.timefn import from_micros, instant, latest_instant
 from linkledger.operators import lifecycle as lc
 from linkledger.plans import sql_fragments as sqlf
 from linkledger.operators import snapshot as snap
 from linkledger.operators.validation import state_problems
 from linkledger.sources import landing, staging
 from linkledger.sources.export import flatten_export
-from linkledger.sources.state import StateStore, empty_links
+from linkledger.sources.state import SYNC, StateStore, empty_links
 from linkledger.sources.workspace import new_work_dir
 
 log = logging.getLogger(__name__)
@@ -41,20 +41,6 @@ class StateRejected(RuntimeError):
     """A state table failed validation; the sync refuses to resume from it."""
 
 
-class PartialListing(SnapshotRejected):
-    """A run would unlink more of the live links than the sync allows: the listing is likely partial."""
-
-
-# Cumulative billing history: earliest month key and net cost per (project, sub-account).
-HISTORY = T.StructType(
-    [
-        T.StructField("project_id", T.StringType()),
-        T.StructField("sub_account_id", T.StringType()),
-        T.StructField("min_month", T.IntegerType()),
-        T.StructField("cost", T.DoubleType()),
-    ]
-)
-
 CHANGE_COUNTS = T.StructType(
     [
         T.StructField("snapshot_at", T.TimestampType()),
@@ -79,17 +65,13 @@ class DailySync:
     work_dir: str
     parent_id: str = settings.PARENT_ACCOUNT_ID
     tz: str = settings.TIME_ZONE
-    # Refuse a run that would unlink more than this share of the live links (None: no limit).
-    max_unlink_share: float | None = None
     reports: list[dict] = field(default_factory=list)
 
     def __post_init__(self):
         self.store = StateStore(self.spark, f"{self.work_dir}/state")
-        self.history_store = StateStore(self.spark, f"{self.work_dir}/history", HISTORY)
         self._runs: list[dt.datetime] | None = None
-        self._validation: dict[dt.datetime, tuple[int, int, int]] | None = None
+        self._validation: dict[dt.datetime, tuple[int, int, int]] = {}
         self._history: DataFrame | None = None
-        self._history_base: DataFrame | None = None
 
     @classmethod
     def landed(cls, spark: SparkSession, data_dir: str, work_dir: str | None = None, with_export: bool = True, **kw):
@@ -104,37 +86,35 @@ class DailySync:
 
     # -- inputs -----------------------------------------------------------------------------
     def runs(self) -> list[dt.datetime]:
-        """Landed sync timestamps, oldest first (found by the validation pass of ``stage``)."""
+        """Landed sync timestamps, oldest first."""
         if self._runs is None:
-            self.stage()
+            landed = self.projects.select(F.unix_micros("snapshot_at").alias("us")).distinct().collect()
+            self._runs = sorted(from_micros(r.us) for r in landed if r.us is not None)
         return self._runs
 
-    def passing_runs(self) -> list[dt.datetime]:
-        """Landed syncs whose snapshot passed validation (the staged ones), oldest first."""
-        self.stage()
-        return [t for t in self.runs() if not any(self._validation[t][1:])]
-
     @property
     def staging_path(self) -> str:
         return f"{self.work_dir}/snapshots"
 
-    def stage(self) -> DataFrame:
-        """Validate every sync's snapshot and stage the passing ones; returns the validation table."""
-        if self._validation is None:
-            snapshots = snap.build_snapshots(self.accounts, self.projects, self.parent_id).persist()
+    def stage(self, runs: list[dt.datetime] | None = None) -> DataFrame:
+        """Validate the snapshots of ``runs`` (default: of every landed sync) and stage those that pass.
+
+        Only the listings of those runs are read, and runs staged before are not staged again.  Returns the
+        validation table of all runs seen so far.
+        """
+        every = runs is None
+        new = [t for t in (self.runs() if every else runs) if t not in self._validation]
+        if new:
+            now = F.col("snapshot_at").isin([F.lit(t) for t in new])
+            projects = self.projects.filter(now)
+            snapshots = snap.build_snapshots(self.accounts.filter(now), projects, self.parent_id).persist()
             try:
-                rows = snap.validate_snapshots(snapshots, self.projects).collect()
-                self._validation = {
-                    instant(r.snapshot_at): (r.rows, r.null_required, r.duplicate_keys)
-                    for r in rows
-                    if r.snapshot_at is not None
-                }
-                self._runs = sorted(self._validation)
-                good = [t for t, (_, nulls, dups) in self._validation.items() if nulls == 0 and dups == 0]
-                staging.write_staged(
-                    snapshots.filter(F.col("snapshot_at").isin([F.lit(t) for t in good]) if good else F.lit(False)),
-                    self.staging_path,
-                )
+                found = snap.validate_snapshots(snapshots, projects).withColumn("us", F.unix_micros("snapshot_at")).collect()
+                checked = {from_micros(r.us): (r.rows, r.null_required, r.duplicate_keys) for r in found}
+                good = [F.lit(t) for t, (_, nulls, dups) in checked.items() if nulls == 0 and dups == 0]
+                passing = F.col("snapshot_at").isin(good) if good else F.lit(False)
+                staging.write_staged(snapshots.filter(passing), self.staging_path, keep_others=not every)
+                self._validation |= checked
             finally:
                 snapshots.unpersist()
         rows = [(t, *v) for t, v in sorted(self._validation.items())]
@@ -144,7 +124,7 @@ class DailySync:
 
     def snapshot(self, run_at: dt.datetime) -> DataFrame:
         """The staged snapshot of one run; raises if that run failed validation."""
-        self.stage()
+        self.stage([run_at])
         rows, nulls, dups = self._validation.get(run_at, (0, 0, 0))
         if nulls or dups:
             raise SnapshotRejected(
@@ -153,38 +133,18 @@ class DailySync:
             )
         return staging.read_staged(self.spark, self.staging_path, run_at).select(*schemas.SNAPSHOT_COLUMNS)
 
-    def history_runs(self, first_run: dt.datetime | None = None) -> DataFrame | None:
-        """The export pre-aggregated per run window, written once under the work folder.
+    def billed_history(self, run_at: dt.datetime) -> DataFrame | None:
+        """The billing history run ``run_at`` sees (export rows with ``export_time`` at or before it).
 
-        When a cumulative history was committed before ``first_run``, only the
-        export rows exported after it are read; that history is the base the
-        run windows continue.
+        The export is aggregated once for all runs of this sync, under the work folder.
         """
         if self.export is None:
             return None
         if self._history is None:
-            committed = self.history_store.latest(before=first_run) if first_run is not None else None
-            after = committed[0] if committed else None
-            self._history_base = committed[1] if committed else None
             path = f"{self.work_dir}/history-runs-{uuid.uuid4().hex[:8]}"
-            flat = flatten_export(self.export)
-            lc.history_by_run(flat, self.runs(), after).write.mode("errorifexists").parquet(path)
+            lc.history_by_run(flatten_export(self.export), self.runs()).write.mode("errorifexists").parquet(path)
             self._history = self.spark.read.parquet(path)
-        return self._history
-
-    def billed_history(self, run_at: dt.datetime) -> DataFrame | None:
-        """The billing history run ``run_at`` sees (export rows with ``export_time`` at or before it)."""
-        history_runs = self.history_runs(run_at)
-        if history_runs is None:
-            return None
-        return lc.billed_history_as_of(history_runs, self.runs().index(run_at), self._history_base)
-
-    def commit_history(self, run_at: dt.datetime) -> None:
-        """Commit the cumulative history as of ``run_at`` so a later run only reads newer export rows."""
-        history_runs = self.history_runs(run_at)
-        if history_runs is not None:
-            index = self.runs().index(run_at)
-            self.history_store.commit(lc.cumulative_history(history_runs, index, self._history_base), run_at)
+        return lc.billed_history_as_of(self._history, self.runs().index(run_at))
 
     # -- runs -------------------------------------------------------------------------------
     def run_once(self, state: DataFrame, run_at: dt.datetime, raise_flag: bool = True) -> DataFrame:
@@ -205,10 +165,10 @@ class DailySync:
         def check() -> None:
             seen = obs.get
             counts.update({k: int(seen.get(k) or 0) for k in ("inserted", "relinked", "updated", "unchanged", "unlinked")})
-            live = counts["updated"] + counts["unchanged"] + counts["unlinked"]
-            if self.max_unlink_share is not None and live and counts["unlinked"] / live > self.max_unlink_share:
-                raise PartialListing(
-                    f"run {run_at.isoformat()} would unlink {counts['unlinked']} of {live} live links; not committed"
+            merged = counts["inserted"] + counts["relinked"] + counts["updated"] + counts["unchanged"]
+            if merged != self._validation[run_at][0]:
+                raise SnapshotRejected(
+                    f"run {run_at.isoformat()} merged {merged} of {self._validation[run_at][0]} validated rows; not committed"
                 )
 
         committed = self.store.commit(new, run_at, check)
@@ -228,17 +188,15 @@ class DailySync:
         already-billed project as new.
         """
         runs = self.runs() if runs is None else runs
-        self.stage()
+        self.stage(runs)
         for i, run_at in enumerate(runs):
             state = self.run_once(state, run_at, raise_flag=not (bootstrap and i == 0))
-        if runs:
-            self.commit_history(runs[-1])
         return state
 
     def resume(self, runs: list[dt.datetime] | None = None) -> DataFrame:
-        """Restart from the last committed state and apply only the runs after it.
+        """Restart from the last committed state and apply only the syncs after the last one committed.
 
-        The committed state is validated first; the sync refuses to resume from a broken table.
+        A monthly close may have committed its state since; the syncs left continue from that.  The committed state is validated first; the sync refuses to resume from a broken table.
         """
         latest = self.store.latest()
         if latest is None:
@@ -248,7 +206,8 @@ class DailySync:
         if problems:
             raise StateRejected(f"committed state of {last_run.isoformat()} fails validation: {problems}")
         runs = self.runs() if runs is None else runs
-        return self.fold(state, [t for t in runs if t > last_run])
+        last_sync = self.store.last_run(SYNC)
+        return self.fold(state, [t for t in runs if last_sync is None or t > last_sync])
 
     def change_counts(self) -> DataFrame:
         """Per committed run: listed sub-accounts, snapshot rows and how each link changed."""
@@ -295,7 +254,7 @@ def snapshot_status(spark: SparkSession, data_dir: str, run_at: str | None = Non
     """The latest sync's snapshot (or that of ``run_at``) with each link's status."""
     accounts, projects = landing.read_accounts(spark, data_dir), landing.read_projects(spark, data_dir)
     if run_at is None:
-        run_at = projects.agg(F.max("snapshot_at")).first()[0]
+        run_at = latest_instant(projects, "snapshot_at")
     rows = snap.build_snapshots(accounts, projects, settings.PARENT_ACCOUNT_ID, run_at)
     return snap.with_status(rows.select(*schemas.SNAPSHOT_COLUMNS))
 
@@ -310,8 +269,8 @@ def snapshot_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed sync after the first: how many links it added and dropped against the sync before."""
     sync = _sync(spark, data_dir, with_export=False)
-    runs = sync.passing_runs()
-    return snap.snapshot_churn(staging.read_staged(spark, sync.staging_path), runs).orderBy("snapshot_at")
+    snapshots = snap.build_snapshots(sync.accounts, sync.projects, sync.parent_id)
+    return snap.snapshot_churn(snapshots, sync.runs()).orderBy("snapshot_at")
 
 
 def snapshot_staging(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -436,8 +395,7 @@ WHERE v.null_required = 0 AND v.duplicate_keys = 0
 
 SNAPSHOT_CHURN_SQL = f"""
 WITH v AS ({SNAPSHOT_VALIDATION_SQL}),
-runs AS (SELECT snapshot_at, row_number() OVER (ORDER BY snapshot_at) - 1 AS run_no FROM v
-         WHERE null_required = 0 AND duplicate_keys = 0),
+runs AS (SELECT snapshot_at, row_number() OVER (ORDER BY snapshot_at) - 1 AS run_no FROM v),
 k AS (SELECT DISTINCT r.run_no, s.parent_account_id, s.sub_account_id, s.project_id
       FROM ({sqlf.SNAPSHOTS}) s JOIN runs r USING (snapshot_at)),
 pairs AS (

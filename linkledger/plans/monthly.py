@@ -1,8 +1,8 @@
 """The monthly close: last month's cost onto every link, behind a coverage guard.
 
 The job takes the UTC calendar month before its run, aggregates that month
-of the export once (written under the work folder, since three steps read
-it), checks the guard and the totals with one-row results, and only then
+of the export once (held in memory and on disk, since three steps read it),
+checks the guard and the totals with one-row results, and only then
 writes the new state, once.
 """
 
@@ -11,17 +11,19 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkledger import schemas, settings
-from linkledger.functions.timefn import at_local_hour, instant, previous_month
+from linkledger.functions.timefn import at_local_hour, instant, latest_instant, previous_month
 from linkledger.operators import cost
+from linkledger.operators.snapshot import build_snapshots
 from linkledger.plans import sql_fragments as sqlf
 from linkledger.plans.daily import DailySync
 from linkledger.sources import landing
 from linkledger.sources.export import flatten_export
-from linkledger.sources.state import StateStore
+from linkledger.sources.state import CLOSE, StateStore
 from linkledger.sources.workspace import new_work_dir
 
 log = logging.getLogger(__name__)
@@ -37,8 +39,7 @@ class NullCostTotal(RuntimeError):
 
 def default_close_time(projects: DataFrame, tz: str = settings.TIME_ZONE) -> dt.datetime:
     """The close after the latest landed sync: its local date at the close hour."""
-    latest = projects.agg(F.max("snapshot_at")).first()[0]
-    return at_local_hour(instant(latest), settings.MONTHLY_CLOSE_HOUR, tz)
+    return at_local_hour(latest_instant(projects, "snapshot_at"), settings.MONTHLY_CLOSE_HOUR, tz)
 
 
 def close_month(
@@ -56,23 +57,25 @@ def close_month(
         raise ValueError("the monthly close needs the billing export")
     run_at = instant(run_at)
     month = previous_month(run_at, "UTC")
-    costs_path = f"{work_dir}/monthly_cost"
-    cost.monthly_cost(flatten_export(export), month, run_at).write.mode("overwrite").parquet(costs_path)
-    costs = spark.read.schema(schemas.MONTHLY_COST).parquet(costs_path)
-    cov = cost.cost_coverage(links, costs).first()
-    if cost.guard_trips(cov.link_count, cov.matched_count):
-        raise CoverageGuardTripped(
-            f"monthly close {month}: {cov.link_count} links, {cov.cost_count} cost groups, none matched"
-        )
-    checks = costs.agg(
-        F.count_if(F.col("currency_count") > 1).alias("multi"), F.count_if(F.col("prev_month_cost").isNull()).alias("nulls")
-    ).first()
-    if checks.nulls:
-        raise NullCostTotal(f"monthly close {month}: {checks.nulls} cost groups have a NULL total")
-    if checks.multi:
-        log.warning("monthly close %s: %d cost groups mix currencies", month, checks.multi)
-    merged = cost.merge_monthly_cost(links, costs, run_at)
-    return StateStore(spark, f"{work_dir}/state").commit(merged, run_at)
+    costs = cost.monthly_cost(flatten_export(export), month, run_at).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        cov = cost.cost_coverage(links, costs).first()
+        if cost.guard_trips(cov.link_count, cov.matched_count):
+            raise CoverageGuardTripped(
+                f"monthly close {month}: {cov.link_count} links, {cov.cost_count} cost groups, none matched"
+            )
+        checks = costs.agg(
+            F.count_if(F.col("currency_count") > 1).alias("multi"),
+            F.count_if(F.col("prev_month_cost").isNull()).alias("nulls"),
+        ).first()
+        if checks.nulls:
+            raise NullCostTotal(f"monthly close {month}: {checks.nulls} cost groups have a NULL total")
+        if checks.multi:
+            log.warning("monthly close %s: %d cost groups mix currencies", month, checks.multi)
+        merged = cost.merge_monthly_cost(links, costs, run_at)
+        return StateStore(spark, f"{work_dir}/state").commit(merged, run_at, job=CLOSE)
+    finally:
+        costs.unpersist()
 
 
 # -- jobs over a landed folder -----------------------------------------------------------------
@@ -108,16 +111,21 @@ def merge_monthly_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Last month's cost groups with no link in the landed state, largest first."""
-    return cost.unmatched_cost(landing.read_links(spark, data_dir), monthly_cost(spark, data_dir)).orderBy(
-        F.col("prev_month_cost").desc_nulls_last(), "project_id", "sub_account_id"
+    """Last month's cost groups with no link in the landed state and in no landed listing, largest first."""
+    accounts, projects = landing.read_accounts(spark, data_dir), landing.read_projects(spark, data_dir)
+    listed = build_snapshots(accounts, projects, settings.PARENT_ACCOUNT_ID)
+    keys = landing.read_links(spark, data_dir).select(*schemas.COST_KEY).union(listed.select(*schemas.COST_KEY))
+    return cost.unmatched_cost(keys, monthly_cost(spark, data_dir)).orderBy(
+        F.col("prev_month_cost").desc(), "project_id", "sub_account_id"
     )
 
 
 def unlinked_still_billed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """UNLINKED links of the landed state that still had cost last month, largest first."""
-    return cost.unlinked_still_billed(landing.read_links(spark, data_dir), monthly_cost(spark, data_dir)).orderBy(
-        F.col("last_month_cost").desc_nulls_last(), *schemas.LINK_KEY
+    """UNLINKED links of the landed state charged last month for later usage, largest first."""
+    run_at, flat = _close_inputs(spark, data_dir)
+    links = landing.read_links(spark, data_dir)
+    return cost.unlinked_still_billed(links, flat, previous_month(run_at, "UTC"), run_at).orderBy(
+        F.col("last_month_cost").desc(), *schemas.LINK_KEY
     )
 
 
@@ -175,31 +183,35 @@ SELECT (SELECT count(*) FROM link_state) AS link_count,
 """
 
 UNMATCHED_COST_SQL = f"""
-{_CLOSE}, c AS ({_MONTHLY})
+{_CLOSE}, c AS ({_MONTHLY}),
+known AS (SELECT project_id, sub_account_id FROM link_state UNION SELECT project_id, sub_account_id FROM ({sqlf.SNAPSHOTS}))
 SELECT * FROM c
-WHERE NOT EXISTS (SELECT 1 FROM link_state l WHERE l.project_id = c.project_id AND l.sub_account_id = c.sub_account_id)
+WHERE prev_month_cost > 0
+  AND NOT EXISTS (SELECT 1 FROM known l WHERE l.project_id = c.project_id AND l.sub_account_id = c.sub_account_id)
 """
 
 UNLINKED_STILL_BILLED_SQL = f"""
-{_CLOSE}, c AS ({_MONTHLY})
+{_CLOSE}
 SELECT l.parent_account_id, l.sub_account_id, l.project_id, l.sub_account_name, l.unlinked_at,
-       c.prev_month_cost AS last_month_cost, c.cost_currency
-FROM link_state l JOIN c ON l.project_id = c.project_id AND l.sub_account_id = c.sub_account_id
-WHERE l.status = 'UNLINKED'
-ORDER BY last_month_cost DESC NULLS LAST, l.parent_account_id, l.sub_account_id, l.project_id
+       sum(e.cost) AS last_month_cost, min(e.currency) AS cost_currency
+FROM link_state l JOIN cost_export e ON l.project_id = e.project.id AND l.sub_account_id = e.billing_account_id CROSS JOIN m
+WHERE l.status = 'UNLINKED' AND e.invoice.month = m.month AND e.export_time <= m.run_at
+  AND e.usage_start_time >= l.unlinked_at
+GROUP BY ALL HAVING sum(e.cost) > 0
+ORDER BY last_month_cost DESC, l.parent_account_id, l.sub_account_id, l.project_id
 """
 
 EXPORT_LATE_SHARE_SQL = f"""
 WITH r AS (
   SELECT invoice.month AS invoice_month, cost, export_time,
-         timezone('{sqlf.TZ}', (strptime(invoice.month || '01', '%Y%m%d') + INTERVAL 1 MONTH + INTERVAL 4 DAY
+         timezone('{sqlf.TZ}', (try_strptime(invoice.month || '01', '%Y%m%d') + INTERVAL 1 MONTH + INTERVAL 4 DAY
                                 + INTERVAL {settings.MONTHLY_CLOSE_HOUR} HOUR)::TIMESTAMP) AS close_at
-  FROM cost_export WHERE regexp_full_match(invoice.month, '[0-9]{{4}}(0[1-9]|1[0-2])')
+  FROM cost_export
 )
 SELECT invoice_month, close_at, count(*) AS row_count, sum(cost) AS total_cost,
-       count(*) FILTER (WHERE export_time > close_at) AS late_rows,
-       coalesce(sum(cost) FILTER (WHERE export_time > close_at), 0.0) AS late_cost,
-       count(*) FILTER (WHERE export_time > close_at) / count(*) AS late_row_share
+       CASE WHEN close_at IS NOT NULL THEN count(*) FILTER (WHERE export_time > close_at) END AS late_rows,
+       CASE WHEN close_at IS NOT NULL THEN coalesce(sum(cost) FILTER (WHERE export_time > close_at), 0.0) END AS late_cost,
+       CASE WHEN close_at IS NOT NULL THEN count(*) FILTER (WHERE export_time > close_at) / count(*) END AS late_row_share
 FROM r GROUP BY invoice_month, close_at ORDER BY invoice_month
 """
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkledger import settings
-from linkledger.functions.timefn import at_local_hour, instant
+from linkledger.functions.timefn import at_local_hour, latest_instant
 from linkledger.operators import alerts, diagnostics
 from linkledger.operators.validation import state_problems
 from linkledger.plans import sql_fragments as sqlf
@@ -24,8 +24,7 @@ from linkledger.sources.export import flatten_export
 
 def alert_time(spark: SparkSession, data_dir: str, tz: str = settings.TIME_ZONE) -> dt.datetime:
     """The alert run after the latest landed sync: its local date at the alert hour."""
-    latest = landing.read_projects(spark, data_dir).agg(F.max("snapshot_at")).first()[0]
-    return at_local_hour(instant(latest), settings.ALERT_HOUR, tz)
+    return at_local_hour(latest_instant(landing.read_projects(spark, data_dir), "snapshot_at"), settings.ALERT_HOUR, tz)
 
 
 def _links(spark, data_dir):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkledger import schemas
-from linkledger.functions.timefn import instant
+from linkledger.functions.timefn import to_micros
 
 STAGED = T.StructType(
     [T.StructField("snapshot_at", T.TimestampType(), False), *schemas.SNAPSHOT.fields, T.StructField("run_us", T.LongType())]
@@ -21,16 +21,15 @@ STAGED = T.StructType(
 STAGED_COLUMNS = ["snapshot_at", *schemas.SNAPSHOT_COLUMNS]
 
 
-def micros(run_at: dt.datetime | str) -> int:
-    d = instant(run_at) - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-    return (d.days * 86400 + d.seconds) * 1_000_000 + d.microseconds
+def write_staged(snapshots: DataFrame, path: str, keep_others: bool = False) -> None:
+    """Replace the staging data with ``snapshots`` (rows carrying ``snapshot_at``), one partition per run.
 
-
-def write_staged(snapshots: DataFrame, path: str) -> None:
-    """Overwrite the staging folder with ``snapshots`` (rows carrying ``snapshot_at``), one partition per run."""
+    With ``keep_others``, runs that ``snapshots`` doesn't hold stay as they are.
+    """
     (
         snapshots.select(*STAGED_COLUMNS, F.unix_micros("snapshot_at").alias("run_us"))
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
         .partitionBy("run_us")
         .parquet(path)
     )
@@ -40,5 +39,5 @@ def read_staged(spark: SparkSession, path: str, run_at: dt.datetime | str | None
     """Staged rows of every run, or of one run (partition-pruned)."""
     staged = spark.read.schema(STAGED).parquet(path)
     if run_at is not None:
-        staged = staged.filter(F.col("run_us") == F.lit(micros(run_at)))
+        staged = staged.filter(F.col("run_us") == F.lit(to_micros(run_at)))
     return staged.select(*STAGED_COLUMNS)

@@ -2,7 +2,7 @@
 
 Parquet has no MERGE or transactions, so each run writes the complete new
 state to a folder of its own, and only then appends a row to the commit log.
-Readers take the newest logged version: a run that fails before the log row
+Readers take the version logged last: a run that fails before the log row
 is written leaves the previous state readable, and a rerun never overwrites
 a committed version.
 """
@@ -18,17 +18,26 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkledger import schemas
-from linkledger.functions.timefn import instant
+from linkledger.functions.timefn import from_micros, instant, latest_instant
 
 COMMIT_LOG = T.StructType(
     [
         T.StructField("run_at", T.TimestampType(), False),
         T.StructField("path", T.StringType(), False),
         T.StructField("committed_at", T.TimestampType(), False),
+        T.StructField("job", T.StringType(), False),
     ]
 )
 
 
+SYNC, CLOSE = "sync", "close"  # the jobs that commit a state
+
+
+def missing_path(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing has been written there yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def empty_links(spark: SparkSession) -> DataFrame:
     """An empty typed state table: the state before the first run."""
     return spark.createDataFrame([], schemas.LINKS)
@@ -63,30 +72,32 @@ class StateStore:
         """The commit log; empty before the first commit."""
         try:
             return self.spark.read.schema(COMMIT_LOG).json(self._log_path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if not missing_path(error):
+                raise
             return self.spark.createDataFrame([], COMMIT_LOG)
 
-    def committed_runs(self) -> list[dt.datetime]:
-        rows = self.commits().select("run_at").distinct().orderBy("run_at").collect()
-        return [instant(r.run_at) for r in rows]
+    def last_run(self, job: str) -> dt.datetime | None:
+        """The latest run that ``job`` committed."""
+        return latest_instant(self.commits().filter(F.col("job") == job), "run_at")
 
-    def latest(self, before: dt.datetime | None = None) -> tuple[dt.datetime, DataFrame] | None:
-        """The newest committed run (optionally strictly before ``before``) and its rows, or None."""
-        log = self.commits()
-        if before is not None:
-            log = log.filter(F.col("run_at") < F.lit(instant(before)))
-        row = log.orderBy(F.col("run_at").desc(), F.col("committed_at").desc()).limit(1).collect()
+    def latest(self) -> tuple[dt.datetime, DataFrame] | None:
+        """The run that committed last and the rows it left, or None."""
+        order = [F.col("committed_at").desc(), F.col("run_at").desc()]
+        row = self.commits().orderBy(*order).select(F.unix_micros("run_at").alias("run_us"), "path").limit(1).collect()
         if not row:
             return None
-        return instant(row[0].run_at), self.spark.read.schema(self.schema).parquet(row[0].path)
+        return from_micros(row[0].run_us), self.spark.read.schema(self.schema).parquet(row[0].path)
 
     def versions(self) -> DataFrame:
-        """Every committed version's rows, tagged with ``run_at``, read in one scan.
+        """The rows that every committed sync left, tagged with ``run_at``, read in one scan.
 
         When a run was committed more than once, its newest commit is used.
+        Commits of the monthly close are no syncs and are left out.
         """
         newest = (
             self.commits()
+            .filter(F.col("job") == SYNC)
             .groupBy("run_at")
             .agg(F.max_by("path", "committed_at").alias("path"))
             .withColumn("version", F.substring_index("path", "/", -1))
@@ -102,7 +113,7 @@ class StateStore:
         )
         return rows.join(F.broadcast(newest.select("version", "run_at")), "version").drop("version")
 
-    def commit(self, links: DataFrame, run_at: dt.datetime | str, check=None) -> DataFrame:
+    def commit(self, links: DataFrame, run_at: dt.datetime | str, check=None, job: str = SYNC) -> DataFrame:
         """Write ``links`` as the state after ``run_at``, log the commit, and return the written rows.
 
         ``check``, when given, runs after the write and before the log row: if
@@ -115,6 +126,6 @@ class StateStore:
         if check is not None:
             check()
         now = dt.datetime.now(dt.timezone.utc)
-        entry = self.spark.createDataFrame([(instant(run_at), path, now)], COMMIT_LOG)
+        entry = self.spark.createDataFrame([(instant(run_at), path, now, job)], COMMIT_LOG)
         entry.coalesce(1).write.mode("append").json(self._log_path)
         return self.spark.read.schema(self.schema).parquet(path)

@@ -2,10 +2,13 @@
 
 import datetime as dt
 
+import os
+
 import pytest
 
 from linkledger.functions.timefn import previous_month
 from linkledger.operators import alerts, cost
+from linkledger.plans.monthly import CoverageGuardTripped, NullCostTotal, close_month
 from linkledger.sources.export import flatten_export
 from tests.rows import export_df, link, links_df, ts
 
@@ -13,45 +16,65 @@ T_EXPORT = ts("2026-10-01 00:00:00")
 
 
 @pytest.mark.parametrize(
-    "run_at, month",
-    [("2026-03-05 03:00:00", "202602"), ("2026-01-05 03:00:00", "202512"),
-     ("2026-10-01 00:00:00", "202609"), ("2026-12-31 23:00:00", "202611")],
+    "run_at, zone, month",
+    [
+        ("2028-02-29 23:59:59", "UTC", "202801"),  # the last second of a leap February
+        ("2028-03-01 00:00:00", "UTC", "202802"),
+        ("2028-02-29 15:00:00", "Asia/Tokyo", "202802"),  # already March there
+        ("2027-01-01 00:00:00", "UTC", "202612"),
+        ("2027-01-01 00:00:00", "America/Los_Angeles", "202611"),
+    ],
 )
-def test_previous_month_rolls_over_years(run_at, month):
-    assert previous_month(ts(run_at)) == month
+def test_previous_month_is_judged_in_its_zone(run_at, zone, month):
+    assert previous_month(ts(run_at), zone) == month
 
 
-def test_monthly_cost_excludes_rows_without_project_and_labels_currency(spark):
-    export = export_df(
-        spark,
-        [("S1", "p1", "202609", 100.0, "USD", T_EXPORT, None),
-         ("S1", "p2", "202609", 150.0, "JPY", T_EXPORT, None),
-         ("S1", "p2", "202609", 50.0, "USD", T_EXPORT, None),
-         ("S1", None, "202609", 7.0, "JPY", T_EXPORT, None),
-         ("S1", "", "202609", 7.0, "JPY", T_EXPORT, None),
-         ("S1", ..., "202609", 7.0, "JPY", T_EXPORT, None),
-         ("S1", "p1", "202608", 9.0, "USD", T_EXPORT, None),
-         ("S1", "p1", "202609", 1.0, "USD", ts("2026-10-09 00:00:00"), None)],
-    )
-    rows = cost.monthly_cost(flatten_export(export), "202609", ts("2026-10-04 18:00:00")).collect()
-    got = {r.project_id: (r.prev_month_cost, r.cost_currency, r.currency_count) for r in rows}
-    assert got == {"p1": (100.0, "USD", 1), "p2": (200.0, "JPY", 2)}
-    assert cost.multi_currency_groups(spark.createDataFrame(rows)).count() == 1
+COSTS = "project_id string, sub_account_id string, prev_month_cost double, cost_currency string, currency_count long"
 
 
-@pytest.mark.parametrize(
-    "links, costs, matched, trips",
-    [(10, 5, 5, False), (262, 0, 0, True), (0, 1, 0, False)],
-)
-def test_coverage_guard(spark, links, costs, matched, trips):
-    link_rows = [link(project_id=f"p{i}") for i in range(links)]
-    cost_rows = [(f"p{i}" if i < matched else f"q{i}", "S1", 1.0, "JPY", 1) for i in range(costs)]
-    cov = cost.cost_coverage(
-        links_df(spark, *link_rows) if link_rows else links_df(spark),
-        spark.createDataFrame(cost_rows, "project_id string, sub_account_id string, prev_month_cost double, cost_currency string, currency_count long"),
-    ).first()
-    assert (cov.link_count, cov.cost_count, cov.matched_count) == (links, costs, matched)
-    assert cost.guard_trips(cov.link_count, cov.matched_count) is trips
+def test_monthly_cost_adds_up_a_month_as_it_stood_at_the_close(spark):
+    close = ts("2027-05-04 18:00:00")
+    late = close + dt.timedelta(seconds=1)
+    rows = [
+        *(("S7", "shop", "202704", 0.25, c, close, None) for c in ("USD", "EUR", "JPY", "EUR")),
+        ("S7", "shop", "202704", -2.0, "JPY", close, None),
+        ("S8", "shop", "202704", None, "USD", close, None),
+        ("S8", "shop", "202704", 0.5, "USD", close, None),
+        ("S8", "shop", "202704", 64.0, "USD", late, None),
+        ("S8", "shop", "202705", 32.0, "USD", close, None),
+        *(("S8", nobody, "202704", 16.0, "EUR", close, None) for nobody in (None, "", ...)),
+    ]
+    costs = cost.monthly_cost(flatten_export(export_df(spark, rows)), "202704", close)
+    got = {(r.project_id, r.sub_account_id): (r.prev_month_cost, r.cost_currency, r.currency_count) for r in costs.collect()}
+    assert got == {("shop", "S7"): (-1.0, "EUR", 3), ("shop", "S8"): (0.5, "USD", 1)}
+    assert [r.sub_account_id for r in cost.multi_currency_groups(costs).collect()] == ["S7"]
+
+
+def test_one_matching_link_among_many_satisfies_the_guard(spark):
+    links = links_df(spark, *[link(project_id=f"web-{i}", sub_account_id=f"S{i % 3}") for i in range(40)])
+    strangers = [("web-1", "S2", 1.0, "EUR", 1), ("other", "S1", 2.0, "EUR", 1)]  # the right project, but elsewhere
+    one = [("web-39", "S0", 0.0, "EUR", 1)]
+    for rows, matched in ((strangers, 0), (strangers + one, 1)):
+        cov = cost.cost_coverage(links, spark.createDataFrame(rows, COSTS)).first()
+        assert (cov.link_count, cov.cost_count, cov.matched_count) == (40, len(rows), matched)
+        assert cost.guard_trips(cov.link_count, cov.matched_count) is (matched == 0)
+    assert not cost.guard_trips(0, 0)
+
+
+def test_close_checks_before_it_writes(spark, scratch, caplog):
+    at = ts("2027-05-04 18:00:00")
+    links = links_df(spark, link(project_id="shop", sub_account_id="S7"))
+    foreign = export_df(spark, [("S9", "shop", "202704", 5.0, "EUR", at, None)])
+    with pytest.raises(CoverageGuardTripped):
+        close_month(spark, links, foreign, at, f"{scratch}/guard")
+    unpriced = export_df(spark, [("S7", "shop", "202704", None, "EUR", at, None)])
+    with pytest.raises(NullCostTotal):
+        close_month(spark, links, unpriced, at, f"{scratch}/guard")
+    assert os.listdir(scratch) == []
+    mixed = export_df(spark, [("S7", "shop", "202704", 5.0, c, at, None) for c in ("EUR", "USD")])
+    with caplog.at_level("WARNING"):
+        assert close_month(spark, links, mixed, at, f"{scratch}/close").first().prev_month_cost == 10.0
+    assert "1 cost groups mix currencies" in caplog.text
 
 
 def test_coverage_counts_pairs_across_parents(spark):
@@ -153,24 +176,31 @@ def test_late_share_counts_rows_exported_after_the_close(spark):
         ("S1", "p1", "2026-9", 1.0, "JPY", just_after, None),
     ]
     got = cost.late_export_share(flatten_export(export_df(spark, rows)), "Asia/Tokyo").collect()
-    assert len(got) == 1
-    r = got[0]
+    odd, r = got  # in order of the month's text
+    assert (odd.invoice_month, odd.close_at, odd.row_count, odd.total_cost, odd.late_rows, odd.late_cost, odd.late_row_share) == (
+        "2026-9", None, 1, 1.0, None, None, None
+    )
     assert (r.invoice_month, r.close_at, r.row_count, r.total_cost, r.late_rows, r.late_cost) == (
         "202609", close.replace(tzinfo=None), 3, 10.0, 2, 6.0
     )
     assert r.late_row_share == 2 / 3
 
 
-def test_unlinked_links_still_billed(spark):
-    links = links_df(
-        spark,
-        link(project_id="gone", status="UNLINKED", unlinked_at=ts("2026-09-20 17:00:00")),
-        link(project_id="gone-quiet", status="UNLINKED", unlinked_at=ts("2026-09-20 17:00:00")),
-        link(project_id="live"),
+def test_unlinked_links_still_billed_for_later_usage(spark):
+    left = ts("2026-09-20 17:00:00")
+    gone = dict(status="UNLINKED", unlinked_at=left)
+    links = links_df(spark, *[link(project_id=p, **gone) for p in ("used", "settled", "refunded", "quiet")], link(project_id="live"))
+    before, after = left - dt.timedelta(hours=1), left + dt.timedelta(hours=1)
+    rows = [("used", before, 9.0), ("used", after, 2.5), ("settled", before, 4.0), ("refunded", after, 1.0), ("refunded", after, -1.0), ("live", after, 3.0)]
+    export = spark.createDataFrame(
+        [("S1", p, "202609", c, "JPY", at, T_EXPORT) for p, at, c in rows],
+        "sub_account_id string, project_id string, invoice_month string, cost double, currency string, usage_start_time timestamp, export_time timestamp",
     )
-    costs = spark.createDataFrame(
-        [("gone", "S1", 12.5, "JPY", 1), ("live", "S1", 3.0, "JPY", 1)],
-        "project_id string, sub_account_id string, prev_month_cost double, cost_currency string, currency_count long",
-    )
-    got = cost.unlinked_still_billed(links, costs).collect()
-    assert [(r.project_id, r.last_month_cost, r.cost_currency) for r in got] == [("gone", 12.5, "JPY")]
+    got = cost.unlinked_still_billed(links, export, "202609", T_EXPORT).collect()
+    assert [(r.project_id, r.last_month_cost, r.cost_currency) for r in got] == [("used", 2.5, "JPY")]
+
+
+def test_unmatched_cost_lists_charges_that_no_one_knows(spark):
+    costs = spark.createDataFrame([("a", "S1", 1.0, "EUR", 1), ("a", "S2", 2.0, "EUR", 1), ("b", "S2", 0.0, "EUR", 1)], COSTS)
+    got = cost.unmatched_cost(links_df(spark, link(project_id="a", sub_account_id="S1")), costs).collect()
+    assert [(r.project_id, r.sub_account_id) for r in got] == [("a", "S2")]

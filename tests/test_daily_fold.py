@@ -1,11 +1,16 @@
 """The fold jobs against the plain-Python model of the lifecycle."""
 
+import datetime as dt
 import os
+import subprocess
+import sys
 
 import pytest
+from pyspark.sql import functions as F
 
 from linkledger.plans import daily, monthly, reports
 from tests import brute
+from tests.rows import export_df
 from tests.compare import _norm, same_rows, spark_rows
 
 FOLDERS = ["sf0.001", "odd"]
@@ -74,19 +79,57 @@ def test_restart_reaches_the_same_state(spark, data_root):
     assert ok, msg
 
 
-def test_history_continues_from_the_last_commit(spark, data_root):
+def test_sync_missed_before_a_close_is_made_up_for(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     first = daily.DailySync.landed(spark, data_dir)
-    runs = first.runs()
-    first.fold(daily.landing.read_links(spark, data_dir), runs[:4])
-    committed_run, _ = first.history_store.latest()
-    assert committed_run == runs[3]
+    synced = first.fold(daily.landing.read_links(spark, data_dir), first.runs()[:7])
+    monthly.close_month(spark, synced, first.export, monthly.default_close_time(first.projects), first.work_dir)
     second = daily.DailySync.landed(spark, data_dir, work_dir=first.work_dir)
     resumed = second.resume()
-    assert second._history_base is not None
-    straight = daily.daily_link_sync(spark, data_dir)
-    ok, msg = same_rows(spark_rows(resumed), spark_rows(straight))
-    assert ok, msg
+    assert [r["snapshot_at"] for r in second.reports] == first.runs()[7:]
+    assert resumed.filter("prev_month_cost > 0").count() > 0  # what the close wrote is still there
+    assert second.status_trend().select("snapshot_at").distinct().count() == 8
+
+
+def test_export_row_that_lands_late_is_latched_by_the_next_sync(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    first = daily.DailySync.landed(spark, data_dir)
+    runs = first.runs()
+    state = first.fold(daily.landing.read_links(spark, data_dir), runs[:7])
+    quiet = state.filter("status = 'ACTIVE' AND NOT ever_billed").orderBy("project_id").first()
+    # A made-up charge, exported five minutes before the last sync but landed after it.
+    late = export_df(spark, [(quiet.sub_account_id, quiet.project_id, "202610", 1.0, "JPY", runs[6] - dt.timedelta(minutes=5), None)])
+    second = daily.DailySync.landed(spark, data_dir, work_dir=first.work_dir)
+    second.export = second.export.unionByName(late)
+    got = second.resume().filter((F.col("project_id") == quiet.project_id) & (F.col("sub_account_id") == quiet.sub_account_id)).first()
+    assert got.ever_billed
+
+
+def test_zero_cost_after_close_reads_the_closed_state(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    state, _, export, projects = brute.fold(data_dir)
+    brute.monthly_close(state, export, brute.close_time(projects))
+    want = sorted(r["project_id"] for r in state.values() if r["status"] == "ACTIVE" and r["prev_month_cost"] == 0)
+    assert want and sorted(r.project_id for r in reports.zero_cost_after_close(spark, data_dir).collect()) == want
+
+
+ZONES = """
+import sys, tempfile
+from pyspark.sql import SparkSession
+from linkledger.plans import daily
+spark = SparkSession.builder.master("local[4]").config("spark.ui.enabled", "false").config("spark.sql.shuffle.partitions", "4").config("spark.sql.session.timeZone", "UTC").config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-")).getOrCreate()
+for job in (daily.single_daily_run, daily.snapshot_status):
+    print(job.__name__, job(spark, sys.argv[1]).selectExpr("count(*)", "count_if(status = 'ACTIVE')", "bit_xor(xxhash64(*))").first())
+"""
+
+
+def test_results_do_not_depend_on_the_zone_of_the_machine(data_root):
+    out = set()
+    for zone in ("UTC", "Asia/Tokyo", "America/Los_Angeles"):
+        run = subprocess.run([sys.executable, "-c", ZONES, f"{data_root}/sf0.001"], env=os.environ | {"TZ": zone}, capture_output=True, text=True, timeout=300)
+        assert run.returncode == 0, run.stderr[-2000:]
+        out.add(run.stdout)
+    assert len(out) == 1 and "=0, " not in out.pop()
 
 
 def test_rerun_of_committed_run_changes_nothing(spark, data_root):
@@ -148,21 +191,3 @@ def test_monthly_close_matches_model(spark, data_root):
     brute.monthly_close(state, export, brute.close_time(projects))
     ok, msg = same_rows(spark_rows(monthly.monthly_cost_close(spark, data_dir)), _model_rows(state))
     assert ok, msg
-
-
-def test_partial_listing_guard_refuses_the_run_and_keeps_the_last_commit(spark, data_root):
-    data_dir = os.path.join(data_root, "sf0.001")
-    _, model, _, _ = brute.fold(data_dir)
-    first_unlinking = next(i for i, (_, c, _) in enumerate(model) if c["unlinked"] > 0)
-    sync = daily.DailySync.landed(spark, data_dir, max_unlink_share=0.0)
-    runs = sync.runs()
-    with pytest.raises(daily.PartialListing):
-        sync.fold(daily.landing.read_links(spark, data_dir))
-    latest = sync.store.latest()
-    if first_unlinking == 0:
-        assert latest is None
-    else:
-        assert latest[0] == runs[first_unlinking - 1]
-    lenient = daily.DailySync.landed(spark, data_dir, max_unlink_share=1.0)
-    ok, msg = same_rows(spark_rows(lenient.fold(daily.landing.read_links(spark, data_dir))), spark_rows(daily.daily_link_sync(spark, data_dir)))
-    assert ok, msg

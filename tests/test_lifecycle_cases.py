@@ -167,31 +167,31 @@ def test_duplicate_snapshot_keys_are_reported(spark):
     assert (r.rows, r.null_required, r.duplicate_keys) == (3, 1, 1)
 
 
-def test_snapshot_from_listings(spark):
+def test_snapshot_joins_each_sync_with_its_own_listings(spark):
+    early, late = ts("2027-02-01 17:00:00"), ts("2027-02-02 17:00:00")
+
+    def account(i, name, opened, at, parent="HQ"):
+        return (f"billingAccounts/{i}", name, opened, f"billingAccounts/{parent}", at)
+
+    def project(i, of, enabled, at):
+        return (f"projects/{i}/billingInfo", i, f"billingAccounts/{of}", enabled, at)
+
+    accounts = [account("AA", "\u3000Bakery ", True, early), account("AA", "Bakery", False, late), account("BB", " ", True, late), account("CC", "Rival", True, late, "ELSE")]
+    projects = [project("till", "AA", True, early), project("till", "BB", True, late), project("oven", "AA", False, late), project("spy", "CC", True, late), project("lost", "DD", True, late)]
+    a = spark.createDataFrame(accounts + accounts[:1], schemas.ACCOUNTS)
+    p = spark.createDataFrame(projects + projects[1:2], schemas.PROJECTS)
+    both = snap_ops.build_snapshots(a, p, "HQ")
+    assert both.count() == 3
+    got = {(r.sub_account_id, r.project_id): (r.billing_enabled, r.sub_account_open) for r in snap_ops.build_snapshots(a, p, "HQ", late).collect()}
+    assert got == {("BB", "till"): (True, True), ("AA", "oven"): (False, False)}
+
+
+def test_history_keeps_the_smallest_month_as_text(spark):
+    from linkledger.sources.export import flatten_export
+
     t = ts("2026-09-27 17:00:00")
-    accounts = spark.createDataFrame(
-        [("billingAccounts/S1", "Open Co", True, "billingAccounts/P", t),
-         ("billingAccounts/S2", "", False, "billingAccounts/P", t),
-         ("billingAccounts/S3", None, True, "billingAccounts/P", t),
-         ("billingAccounts/S4", "Other", True, "billingAccounts/OTHER", t),
-         ("billingAccounts/S5", "No projects", True, "billingAccounts/P", t),
-         ("billingAccounts/S1", "Open Co", True, "billingAccounts/P", t)],
-        schemas.ACCOUNTS,
-    )
-    projects = spark.createDataFrame(
-        [("projects/a/billingInfo", "a", "billingAccounts/S1", True, t),
-         ("projects/b/billingInfo", "b", "billingAccounts/S1", False, t),
-         ("projects/c/billingInfo", "c", "billingAccounts/S2", True, t),
-         ("projects/d/billingInfo", "d", "billingAccounts/S3", True, t),
-         ("projects/e/billingInfo", "e", "billingAccounts/S4", True, t),
-         ("projects/a/billingInfo", "a", "billingAccounts/S1", True, t)],
-        schemas.PROJECTS,
-    )
-    rows = snap_ops.build_snapshots(accounts, projects, "P", t).select(*schemas.SNAPSHOT_COLUMNS).collect()
-    got = sorted((r.sub_account_id, r.project_id, r.sub_account_name, r.billing_enabled, r.sub_account_open) for r in rows)
-    assert got == [
-        ("S1", "a", "Open Co", True, True),
-        ("S1", "b", "Open Co", False, True),
-        ("S2", "c", None, True, False),
-        ("S3", "d", None, True, True),
-    ]
+    rows = [("S1", "p1", "202609", 1.0), ("S1", "p1", "2026-08", 0.0), ("S1", "p2", "2026-08", 2.0)]
+    flat = flatten_export(export_df(spark, [(*r, "JPY", t, None) for r in rows]))
+    want = {"p1": "2026-08", "p2": "2026-08"}
+    assert {r.project_id: r.first_billed_month for r in lc.billed_history(flat).collect()} == want
+    assert {r.project_id: r.first_billed_month for r in lc.billed_history_as_of(lc.history_by_run(flat, [t]), 0).collect()} == want

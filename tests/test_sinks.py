@@ -9,7 +9,7 @@ from linkledger import schemas
 from linkledger.sources.csv_export import export_snapshot_csv, read_snapshot_csv
 from linkledger.sources.export import ingest_export, read_ingested
 from linkledger.sources.outbox import read_outbox, write_outbox
-from linkledger.sources.state import StateStore
+from linkledger.sources.state import CLOSE, SYNC, StateStore
 from tests.rows import export_df, link, links_df, ts
 
 UTC = dt.timezone.utc
@@ -69,7 +69,9 @@ def test_state_store_keeps_versions_and_reads_the_newest(spark, scratch):
     store.commit(links_df(spark, link(project_id="a"), link(project_id="b")), t2)
     run, state = store.latest()
     assert run == t2 and state.count() == 2
-    assert store.latest(before=t2)[1].count() == 1
+    store.commit(links_df(spark, link(project_id="c")), t2 + dt.timedelta(hours=1), job=CLOSE)
+    assert store.last_run(SYNC) == t2
+    assert [r.project_id for r in store.latest()[1].collect()] == ["c"]
     trend = {(r.run_at, r.n) for r in store.versions().groupBy("run_at").agg(F.count("*").alias("n")).collect()}
     assert trend == {(t1.replace(tzinfo=None), 1), (t2.replace(tzinfo=None), 2)}
     assert schemas.LINK_COLUMNS == store.latest()[1].columns
