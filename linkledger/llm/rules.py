@@ -27,7 +27,8 @@ SENTENCE_END = r"""[.!?…:;。！？]["'”’»)\]]*\s*$"""
 def line_fails(line: Column) -> Column:
     """Whether a line is no prose; blank lines pass, as they hold no text to lose."""
     words = F.regexp_count(line, F.lit(_WORD))
-    punctuation = ~line.rlike(SENTENCE_END) | (F.regexp_count(line, F.lit(f"[!?]{{2,}}(?=[{_SPACE}]|$)")) * 3 > words) | (F.regexp_count(line, F.lit(_SYMBOL)) * 2 > words)
+    open_end = ~line.rlike(SENTENCE_END) & ((words < 20) | ~line.rlike(r"[.!?]\s"))  # a long line may be cut within its last sentence
+    punctuation = open_end | (F.regexp_count(line, F.lit(f"[!?]{{2,}}(?=[{_SPACE}]|$)")) * 3 > words) | (F.regexp_count(line, F.lit(_SYMBOL)) * 2 > words)
     menu = F.regexp_count(line, F.lit(r"\s[|»›•·/>]\s")) * 4 > words
     boilerplate = (words < 40) & line.rlike(BOILERPLATE)
     return (words > 0) & (punctuation | menu | boilerplate)
