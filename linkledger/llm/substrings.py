@@ -162,10 +162,10 @@ def repeated_spans(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
     id.  Other columns are ignored.
     """
     found = stored(anchor_rows(docs.where(F.col(doc_id).isNotNull()), doc_id, text, length), "anchors")
+    often = found.groupBy("h").agg(F.count("*").alias("n_anchor")).where("n_anchor > 1")
+    found = stored(found.join(often, "h"), "repeated-anchors")  # most anchors occur once and end here
     one = F.min(F.struct("doc_id", "place", "start", "end")).alias("one")
-    contexts = found.groupBy("h", "context").agg(F.count("*").alias("n"), one)
-    shared = found.groupBy("h").agg(F.count("*").alias("n_anchor")).where("n_anchor > 1")
-    met = stored(contexts.join(shared, "h"), "contexts")
+    met = found.groupBy("h", "context").agg(F.count("*").alias("n"), F.first("n_anchor").alias("n_anchor"), one)
     whole = found.join(met.where("n > 1").select("h", "context"), ["h", "context"], "left_semi").select("doc_id", "start", "end")
     reps = met.where("n < n_anchor").select("h", (F.col("n") == 1).alias("alone"), "one.*")
     wanted = reps.groupBy("doc_id").agg(F.collect_list(F.struct("h", "alone", "place", "start", "end")).alias("parts"))
