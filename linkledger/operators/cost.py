@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkledger import schemas
@@ -102,22 +102,27 @@ def unlinked_still_billed(links: DataFrame, flat_export: DataFrame, month: str,
     )
 
 
-def late_export_share(flat_export: DataFrame, tz: str, close_day: int = 5, close_hour: int = 3) -> DataFrame:
-    """Per invoice month: rows and cost in all, and the part exported after that month's close.
+def close_time(month: Column, tz: str, close_day: int = 5, close_hour: int = 3) -> Column:
+    """When an invoice month closes: day ``close_day`` of the next month at ``close_hour`` local time.
 
-    The close of month M runs on day ``close_day`` of the month after M at
-    ``close_hour`` local time; rows exported later are missed by it.  A month
-    that is not ``yyyyMM`` text has no close: NULL times and late figures.
+    NULL for a month that is not ``yyyyMM`` text.
     """
-    month = F.col("invoice_month")
     known = F.when(month.rlike(r"^[0-9]{4}(0[1-9]|1[0-2])$"), month)
     first_day = F.to_date(F.concat(known, F.lit("01")), "yyyyMMdd")
     close_date = F.date_add(F.add_months(first_day, 1), close_day - 1)
-    close_at = F.make_timestamp(
+    return F.make_timestamp(
         F.year(close_date), F.month(close_date), F.dayofmonth(close_date), F.lit(close_hour), F.lit(0), F.lit(0), F.lit(tz)
     )
+
+
+def late_export_share(flat_export: DataFrame, tz: str, close_day: int = 5, close_hour: int = 3) -> DataFrame:
+    """Per invoice month: rows and cost in all, and the part exported after that month's close.
+
+    Rows exported after ``close_time`` are missed by the close.  A month that
+    has no close gets NULL times and late figures.
+    """
     late = F.col("export_time") > F.col("_close_at")
-    rows = flat_export.withColumn("_close_at", close_at)
+    rows = flat_export.withColumn("_close_at", close_time(F.col("invoice_month"), tz, close_day, close_hour))
     closed = F.col("_close_at").isNotNull()
     return (
         rows.groupBy("invoice_month", "_close_at")
@@ -138,3 +143,35 @@ def late_export_share(flat_export: DataFrame, tz: str, close_day: int = 5, close
         )
         .orderBy("invoice_month")
     )
+
+
+def cost_restatement(
+    keys: DataFrame, flat_export: DataFrame, as_of: dt.datetime | str, tz: str, close_day: int = 5, close_hour: int = 3
+) -> DataFrame:
+    """Per invoice month closed by ``as_of``: the links' cost as its close saw it, and as the export holds it now.
+
+    ``keys`` holds the (project, sub-account) pairs of the links; cost on other pairs never reaches a link.
+    A row without an export time was not seen by the close.  ``restated_groups`` counts the pairs whose total has changed since.
+    """
+    seen = F.coalesce(F.col("export_time") <= F.col("close_at"), F.lit(False))
+    per_group = (
+        flat_export.withColumn("close_at", close_time(F.col("invoice_month"), tz, close_day, close_hour))
+        .filter(F.col("close_at") <= ts_lit(as_of))
+        .groupBy("invoice_month", "close_at", *schemas.COST_KEY)
+        .agg(
+            F.coalesce(F.sum(F.when(seen, F.col("cost"))), F.lit(0.0)).alias("_closed"),
+            F.coalesce(F.sum(F.when(~seen, F.col("cost"))), F.lit(0.0)).alias("_since"),
+        )
+        .join(keys.select(*schemas.COST_KEY).distinct(), schemas.COST_KEY, "left_semi")
+    )
+    return (
+        per_group.groupBy("invoice_month", "close_at")
+        .agg(
+            F.count(F.lit(1)).alias("cost_groups"),
+            F.count_if(F.col("_since") != 0).alias("restated_groups"),
+            F.sum("_closed").alias("cost_at_close"),
+            F.sum(F.col("_closed") + F.col("_since")).alias("cost_now"),
+            F.sum("_since").alias("difference"),
+        )
+        .orderBy("invoice_month")
+    )

@@ -135,6 +135,13 @@ def export_late_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return cost.late_export_share(flat, settings.TIME_ZONE, close_hour=settings.MONTHLY_CLOSE_HOUR)
 
 
+def monthly_cost_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per closed invoice month, how far the cost on the landed links has moved since its close, to decide on a rerun."""
+    run_at, flat = _close_inputs(spark, data_dir)
+    links = landing.read_links(spark, data_dir)
+    return cost.cost_restatement(links, flat, run_at, settings.TIME_ZONE, close_hour=settings.MONTHLY_CLOSE_HOUR)
+
+
 def monthly_cost_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly close job over the landed state, with guard and a single committed write."""
     run_at = default_close_time(landing.read_projects(spark, data_dir))
@@ -201,11 +208,15 @@ GROUP BY ALL HAVING sum(e.cost) > 0
 ORDER BY last_month_cost DESC, l.parent_account_id, l.sub_account_id, l.project_id
 """
 
+_CLOSE_AT = f"""
+timezone('{sqlf.TZ}', (try_strptime(invoice.month || '01', '%Y%m%d') + INTERVAL 1 MONTH + INTERVAL 4 DAY
+                       + INTERVAL {settings.MONTHLY_CLOSE_HOUR} HOUR)::TIMESTAMP)
+"""
+
 EXPORT_LATE_SHARE_SQL = f"""
 WITH r AS (
   SELECT invoice.month AS invoice_month, cost, export_time,
-         timezone('{sqlf.TZ}', (try_strptime(invoice.month || '01', '%Y%m%d') + INTERVAL 1 MONTH + INTERVAL 4 DAY
-                                + INTERVAL {settings.MONTHLY_CLOSE_HOUR} HOUR)::TIMESTAMP) AS close_at
+         {_CLOSE_AT} AS close_at
   FROM cost_export
 )
 SELECT invoice_month, close_at, count(*) AS row_count, sum(cost) AS total_cost,
@@ -215,6 +226,24 @@ SELECT invoice_month, close_at, count(*) AS row_count, sum(cost) AS total_cost,
 FROM r GROUP BY invoice_month, close_at ORDER BY invoice_month
 """
 
+MONTHLY_COST_RESTATEMENT_SQL = f"""
+{_CLOSE}, r AS (
+  SELECT invoice.month AS invoice_month, {_CLOSE_AT} AS close_at, project.id AS project_id,
+         billing_account_id AS sub_account_id, cost, coalesce(export_time <= close_at, false) AS seen
+  FROM cost_export
+),
+g AS (
+  SELECT invoice_month, close_at, coalesce(sum(cost) FILTER (WHERE seen), 0.0) AS closed,
+         coalesce(sum(cost) FILTER (WHERE NOT seen), 0.0) AS since
+  FROM r SEMI JOIN link_state l ON l.project_id = r.project_id AND l.sub_account_id = r.sub_account_id
+  WHERE close_at <= (SELECT run_at FROM m)
+  GROUP BY invoice_month, close_at, r.project_id, r.sub_account_id
+)
+SELECT invoice_month, close_at, count(*) AS cost_groups, count(*) FILTER (WHERE since <> 0) AS restated_groups,
+       sum(closed) AS cost_at_close, sum(closed + since) AS cost_now, sum(since) AS difference
+FROM g GROUP BY invoice_month, close_at ORDER BY invoice_month
+"""
+
 MERGE_MONTHLY_COST_SQL = f"""
 {_CLOSE}, c AS ({_MONTHLY}),
 j AS (

@@ -204,3 +204,23 @@ def test_unmatched_cost_lists_charges_that_no_one_knows(spark):
     costs = spark.createDataFrame([("a", "S1", 1.0, "EUR", 1), ("a", "S2", 2.0, "EUR", 1), ("b", "S2", 0.0, "EUR", 1)], COSTS)
     got = cost.unmatched_cost(links_df(spark, link(project_id="a", sub_account_id="S1")), costs).collect()
     assert [(r.project_id, r.sub_account_id) for r in got] == [("a", "S2")]
+
+
+def test_restatement_shows_what_a_close_missed(spark):
+    """The May 2027 close in Tokyo runs on 4 June, 18:00 UTC; June is still open."""
+    close = ts("2027-06-04 18:00:00")
+    late = close + dt.timedelta(seconds=1)
+    rows = [
+        ("S1", "web", "202705", 8.0, "USD", close, None),
+        ("S1", "web", "202705", 0.5, "USD", late, None),
+        ("S1", "app", "202705", 2.0, "USD", close, None),
+        ("S1", "app", "202705", 1.0, "USD", late, None),
+        ("S1", "app", "202705", -1.0, "USD", late, None),  # charged and credited again
+        ("S2", "web", "202705", 64.0, "USD", late, None),  # no link has this pair
+        ("S1", "web", "202706", 4.0, "USD", close, None),
+        ("S1", "web", "no month", 4.0, "USD", close, None),
+    ]
+    links = links_df(spark, link(project_id="web"), link(project_id="web", parent_account_id="Q"), link(project_id="app"))
+    got = cost.cost_restatement(links, flatten_export(export_df(spark, rows)), late, "Asia/Tokyo").collect()
+    assert [tuple(r)[2:] for r in got] == [(2, 1, 10.0, 10.5, 0.5)]
+    assert got[0].invoice_month == "202705"
