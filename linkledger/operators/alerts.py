@@ -77,10 +77,15 @@ def month_pair_totals(flat: DataFrame, keys: list[str], prev2: str, prev: str) -
     )
 
 
+def surged(ratio: float = settings.SURGE_RATIO) -> Column:
+    """Whether a row of month-pair totals exceeds ``ratio`` times a positive month before."""
+    return (F.col("_prev2") > 0) & (F.col("_prev") > F.col("_prev2") * ratio)
+
+
 def surging(totals: DataFrame, ratio: float) -> DataFrame:
     """Keys whose last month exceeds ``ratio`` times a positive month before, with rounded figures."""
     growth = F.try_divide(F.col("_prev") - F.col("_prev2"), F.col("_prev2")) * 100
-    return totals.filter((F.col("_prev2") > 0) & (F.col("_prev") > F.col("_prev2") * ratio)).select(
+    return totals.filter(surged(ratio)).select(
         "*",
         F.round("_prev2", 2).alias("prev2_cost"),
         F.round("_prev", 2).alias("prev_cost"),

@@ -91,10 +91,10 @@ def builtin_alert_digests(spark: SparkSession, data_dir: str, as_of: dt.datetime
     as_of = instant(as_of) if as_of is not None else alert_time(spark, data_dir)
     titles = rule_titles(landing.read_rules(spark, data_dir))
     links, export = landing.read_links(spark, data_dir), landing.read_export(spark, data_dir)
-    # Both surges come from one pass over the export, written once to the shared checkpoint
-    # folder: each digest then reads its small result twice (top rows and count) from there.
+    # Both surges come from one pass over the export. Only the keys that surged are written to the shared
+    # checkpoint folder: each digest then reads its small result twice (top rows and count) from there.
     shared_root(spark)
-    totals = alerts.surge_totals(export, as_of).checkpoint(eager=True)
+    totals = alerts.surge_totals(export, as_of).filter(alerts.surged()).checkpoint(eager=True)
     results = builtin_results(links, totals)
     frames = [alert_digest(df, name, titles.get(name, name)) for name, df in results.items()]
     return union_all(frames, DIGEST, spark)
