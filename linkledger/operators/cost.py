@@ -145,33 +145,47 @@ def late_export_share(flat_export: DataFrame, tz: str, close_day: int = 5, close
     )
 
 
+def link_starts(links: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Every link that the state or a later sync knows, with the time it was first linked.
+
+    This is what folding the syncs into the state gives for ``linked_at``, which no later run changes.
+    """
+    known = links.select(*schemas.LINK_KEY, "linked_at", F.lit(None).cast("timestamp").alias("listed_at")).unionByName(
+        snapshots.select(*schemas.LINK_KEY, F.lit(None).cast("timestamp").alias("linked_at"), F.col("snapshot_at").alias("listed_at"))
+    )
+    return known.groupBy(*schemas.LINK_KEY).agg(F.coalesce(F.min("linked_at"), F.min("listed_at")).alias("linked_at"))
+
+
 def cost_restatement(
-    keys: DataFrame, flat_export: DataFrame, as_of: dt.datetime | str, tz: str, close_day: int = 5, close_hour: int = 3
+    links: DataFrame, flat_export: DataFrame, as_of: dt.datetime | str, tz: str, close_day: int = 5, close_hour: int = 3
 ) -> DataFrame:
-    """Per invoice month closed by ``as_of``: the links' cost as its close saw it, and as the export holds it now.
+    """Per invoice month closed by ``as_of`` and currency: the links' cost as the close saw it, and as the export holds it now.
 
-    ``keys`` holds the (project, sub-account) pairs of the links; cost on other pairs never reaches a link.
-    A row without an export time was not seen by the close.  ``restated_groups`` counts the pairs whose total has changed since.
+    ``links`` has the link key and ``linked_at``; a link counts from the first close after it began, and cost on
+    other pairs never reaches a link.  ``restated_links`` counts the links whose total has moved by 0.01 or more.
     """
-    seen = F.coalesce(F.col("export_time") <= F.col("close_at"), F.lit(False))
-    per_group = (
-        flat_export.withColumn("close_at", close_time(F.col("invoice_month"), tz, close_day, close_hour))
-        .filter(F.col("close_at") <= ts_lit(as_of))
-        .groupBy("invoice_month", "close_at", *schemas.COST_KEY)
+    seen = F.col("export_time") <= F.col("closed_at")
+    groups = (
+        flat_export.filter(F.col("project_id") != "")
+        .withColumn("closed_at", close_time(F.col("invoice_month"), tz, close_day, close_hour))
+        .filter(F.col("closed_at") <= ts_lit(as_of))
+        .groupBy("invoice_month", "currency", "closed_at", *schemas.COST_KEY)
         .agg(
-            F.coalesce(F.sum(F.when(seen, F.col("cost"))), F.lit(0.0)).alias("_closed"),
-            F.coalesce(F.sum(F.when(~seen, F.col("cost"))), F.lit(0.0)).alias("_since"),
+            F.coalesce(F.sum(F.when(seen, F.col("cost"))), F.lit(0.0)).alias("_written"),
+            F.coalesce(F.sum("cost"), F.lit(0.0)).alias("_current"),
         )
-        .join(keys.select(*schemas.COST_KEY).distinct(), schemas.COST_KEY, "left_semi")
     )
+    per_link = groups.join(links.select(*schemas.COST_KEY, "linked_at"), schemas.COST_KEY).filter("linked_at <= closed_at")
     return (
-        per_group.groupBy("invoice_month", "close_at")
+        per_link.groupBy("invoice_month", "currency", "closed_at")
         .agg(
-            F.count(F.lit(1)).alias("cost_groups"),
-            F.count_if(F.col("_since") != 0).alias("restated_groups"),
-            F.sum("_closed").alias("cost_at_close"),
-            F.sum(F.col("_closed") + F.col("_since")).alias("cost_now"),
-            F.sum("_since").alias("difference"),
+            F.sum("_written").alias("written_cost"),
+            F.sum("_current").alias("current_cost"),
+            F.count_if(F.abs(F.col("_current") - F.col("_written")) >= 0.01).alias("restated_links"),
         )
-        .orderBy("invoice_month")
+        .select(
+            "invoice_month", "currency", "closed_at", "written_cost", "current_cost",
+            (F.col("current_cost") - F.col("written_cost")).alias("difference"), "restated_links",
+        )
+        .orderBy("invoice_month", "currency")
     )

@@ -136,9 +136,10 @@ def export_late_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_cost_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per closed invoice month, how far the cost on the landed links has moved since its close, to decide on a rerun."""
+    """Per closed invoice month and currency, how far the links' cost has moved since the close, to decide on a rerun."""
     run_at, flat = _close_inputs(spark, data_dir)
-    links = landing.read_links(spark, data_dir)
+    accounts, projects = landing.read_accounts(spark, data_dir), landing.read_projects(spark, data_dir)
+    links = cost.link_starts(landing.read_links(spark, data_dir), build_snapshots(accounts, projects, settings.PARENT_ACCOUNT_ID))
     return cost.cost_restatement(links, flat, run_at, settings.TIME_ZONE, close_hour=settings.MONTHLY_CLOSE_HOUR)
 
 
@@ -227,21 +228,27 @@ FROM r GROUP BY invoice_month, close_at ORDER BY invoice_month
 """
 
 MONTHLY_COST_RESTATEMENT_SQL = f"""
-{_CLOSE}, r AS (
-  SELECT invoice.month AS invoice_month, {_CLOSE_AT} AS close_at, project.id AS project_id,
-         billing_account_id AS sub_account_id, cost, coalesce(export_time <= close_at, false) AS seen
-  FROM cost_export
+{_CLOSE}, links AS (
+  SELECT parent_account_id, sub_account_id, project_id, linked_at FROM link_state
+  UNION ALL
+  SELECT parent_account_id, sub_account_id, project_id, min(snapshot_at) FROM ({sqlf.SNAPSHOTS}) s
+  ANTI JOIN link_state USING (parent_account_id, sub_account_id, project_id) GROUP BY ALL
+),
+r AS (
+  SELECT invoice.month AS invoice_month, currency, {_CLOSE_AT} AS closed_at, project.id AS project_id,
+         billing_account_id AS sub_account_id, coalesce(cost, 0) AS cost, export_time
+  FROM cost_export WHERE project.id <> ''
 ),
 g AS (
-  SELECT invoice_month, close_at, coalesce(sum(cost) FILTER (WHERE seen), 0.0) AS closed,
-         coalesce(sum(cost) FILTER (WHERE NOT seen), 0.0) AS since
-  FROM r SEMI JOIN link_state l ON l.project_id = r.project_id AND l.sub_account_id = r.sub_account_id
-  WHERE close_at <= (SELECT run_at FROM m)
-  GROUP BY invoice_month, close_at, r.project_id, r.sub_account_id
+  SELECT invoice_month, currency, closed_at, l.parent_account_id, l.sub_account_id, l.project_id,
+         coalesce(sum(cost) FILTER (WHERE export_time <= closed_at), 0.0) AS written, sum(cost) AS current
+  FROM r JOIN links l ON l.project_id = r.project_id AND l.sub_account_id = r.sub_account_id AND l.linked_at <= closed_at
+  WHERE closed_at <= (SELECT run_at FROM m)
+  GROUP BY ALL
 )
-SELECT invoice_month, close_at, count(*) AS cost_groups, count(*) FILTER (WHERE since <> 0) AS restated_groups,
-       sum(closed) AS cost_at_close, sum(closed + since) AS cost_now, sum(since) AS difference
-FROM g GROUP BY invoice_month, close_at ORDER BY invoice_month
+SELECT invoice_month, currency, closed_at, sum(written) AS written_cost, sum(current) AS current_cost,
+       sum(current) - sum(written) AS difference, count(*) FILTER (WHERE abs(current - written) >= 0.01) AS restated_links
+FROM g GROUP BY ALL ORDER BY invoice_month, currency
 """
 
 MERGE_MONTHLY_COST_SQL = f"""

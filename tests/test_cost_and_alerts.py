@@ -222,5 +222,12 @@ def test_restatement_shows_what_a_close_missed(spark):
     ]
     links = links_df(spark, link(project_id="web"), link(project_id="web", parent_account_id="Q"), link(project_id="app"))
     got = cost.cost_restatement(links, flatten_export(export_df(spark, rows)), late, "Asia/Tokyo").collect()
-    assert [tuple(r)[2:] for r in got] == [(2, 1, 10.0, 10.5, 0.5)]
-    assert got[0].invoice_month == "202705"
+    # Both links on "web" carry its cost; "app" ends where it was.
+    assert [tuple(r)[3:] for r in got] == [(18.0, 19.0, 1.0, 2)]
+    assert (got[0].invoice_month, got[0].currency) == ("202705", "USD")
+
+
+def test_restatement_leaves_out_links_made_after_the_close(spark):
+    rows = [("S1", "web", "202705", 8.0, "USD", ts("2027-05-20 00:00:00"), None)]
+    late = links_df(spark, link(project_id="web", linked_at=ts("2027-06-04 18:00:01")))
+    assert not cost.cost_restatement(late, flatten_export(export_df(spark, rows)), ts("2027-07-01 00:00:00"), "Asia/Tokyo").collect()
