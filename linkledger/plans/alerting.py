@@ -10,7 +10,7 @@ import datetime as dt
 import logging
 
 from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -100,25 +100,40 @@ def builtin_alert_digests(spark: SparkSession, data_dir: str, as_of: dt.datetime
     return union_all(frames, DIGEST, spark)
 
 
-def evaluate_rules(runner: RuleRunner, rules: list[Rule]) -> tuple[list[tuple], dict[str, str]]:
+def message_of(runner: RuleRunner, rule: Rule) -> Row | None:
+    """The outgoing message of one rule, with at most ``settings.DIGEST_ROWS`` lines, or None if it returned no rows."""
+    digest = alert_digest(runner.result(rule), rule.name, rule.message).first()
+    if digest is None:
+        return None
+    return Row(
+        rule=rule.name, channel=rule.channel, text=digest.text, result_count=digest.result_count, truncated=digest.truncated
+    )
+
+
+def evaluate_rules(runner: RuleRunner, rules: list[Rule]) -> tuple[list[Row], dict[str, str]]:
     """Outgoing messages of the rules that returned rows, and the errors of those that failed, by rule name.
 
-    Each rule runs by itself, so a broken one doesn't keep the others from being delivered.  A message is a
-    tuple (rule, channel, text, result_count, truncated) with at most ``settings.DIGEST_ROWS`` lines of text.
+    Each rule runs by itself, so a broken one doesn't keep the others from being delivered.
     """
     messages, failed = [], {}
     for rule in rules:
         try:
-            digest = alert_digest(runner.result(rule), rule.name, rule.message).first()
+            message = message_of(runner, rule)
         except PySparkException as error:
             log.error("alert rule %s failed: %s", rule.name, error)
             failed[rule.name] = str(error)
             continue
-        if digest:
-            messages.append((rule.name, rule.channel, digest.text, digest.result_count, digest.truncated))
+        if message:
+            messages.append(message)
     return messages, failed
 
 
+def deliver(spark: SparkSession, messages: list[Row], outbox: str, run_at: dt.datetime, names: list[str]) -> None:
+    """Record the messages that the rules ``names`` sent at ``run_at``; what the outbox holds of other rules stays."""
+    kept = [r for r in _sent(spark, outbox, run_at) if r.rule not in names]
+    write_outbox(spark.createDataFrame([*messages, *kept] or [(None,) * 5], MESSAGE), outbox, run_at)
+
+
 def alert_run(
     spark: SparkSession,
     data_dir: str,
@@ -131,15 +146,15 @@ def alert_run(
     With ``names`` only those rules run, and messages that the run's outbox holds of other rules stay.
     """
     runner = _runner(spark, data_dir, as_of)
-    new = outbox is None
     outbox = outbox or new_work_dir(spark, "outbox")
     rules = routed_rules(landing.read_rules(spark, data_dir), landing.read_routes(spark, data_dir))
     if unknown := set(names or ()) - {r.name for r in rules}:
         raise ValueError(f"no enabled rule of that name: {sorted(unknown)}")
     messages, _ = evaluate_rules(runner, [r for r in rules if names is None or r.name in names])
-    if names is not None and not new:
-        messages += [tuple(r) for r in _sent(spark, outbox, runner.as_of) if r.rule not in names]
-    write_outbox(spark.createDataFrame(messages or [(None,) * 5], MESSAGE), outbox, runner.as_of)
+    if names is None:
+        write_outbox(spark.createDataFrame(messages or [(None,) * 5], MESSAGE), outbox, runner.as_of)
+    else:
+        deliver(spark, messages, outbox, runner.as_of, names)
     return read_outbox(spark, outbox, runner.as_of)
 
 

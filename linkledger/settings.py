@@ -17,3 +17,13 @@ ALERT_HOUR = 9
 SURGE_RATIO = 1.3
 # Digests print at most this many rows.
 DIGEST_ROWS = 50
+# The day of the month on which each alert rule runs; None runs it every morning.
+ALERT_DAYS = {
+    "newly_started": None,
+    "never_billed": 1,
+    "usd_accounts": 1,
+    "zero_cost": 6,
+    "closed_with_cost": 6,
+    "cost_surge": 7,
+    "subscription_surge": 7,
+}
