@@ -27,6 +27,8 @@ FEATURE_BITS = 16
 GRAM = 4
 REPEATS = 5
 N_FEATURES = (1 << FEATURE_BITS) + REPEATS - 1
+#: Labels of up to so many bytes are copied to the executors to meet the texts there; more are joined by a shuffle.
+COPIED_LABELS = 10 << 20
 #: Added to the number of features of a text, so that the few features of a short text don't decide alone.
 SHORT = 100
 
@@ -136,7 +138,8 @@ def train_quality(
     model gives every text the share of good examples (or one half).  Other columns are ignored.
     """
     marks = labels.where(F.col(label).isNotNull() & F.col(doc_id).isNotNull()).groupBy(F.col(doc_id).alias("id")).agg(F.min(F.col(label).cast("int")).alias("y"))
-    share = fit_rows / max(1, marks.count())
+    size = marks.agg(F.count("*").alias("rows"), F.sum(F.length(F.col("id").cast("string")) + 24).alias("bytes")).first()
+    share = fit_rows / max(1, size["rows"])
     chosen = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(share * (1 << 30))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,6 +158,8 @@ def train_quality(
         if len(met):
             yield _rows(met, counts[1, met], counts[0, met], [None] * len(met), [None] * len(met))
 
+    if (size["bytes"] or 0) <= COPIED_LABELS:
+        marks = F.broadcast(marks)
     labelled = docs.select(F.col(doc_id).alias("id"), F.col(text).cast("string").alias("text")).join(marks, "id").select("text", "y", chosen)
     found = stored(labelled.mapInArrow(run, "feature int, good bigint, bad bigint, label int, features binary"), "quality-examples")
     sums = found.where("feature is not null").groupBy("feature").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad")).toArrow()
