@@ -135,7 +135,7 @@ def mix_sources(
     of all.  Documents without words are taken as often as their source's share says, rounded down.  An empty
     table gives an empty mix.  Other columns are ignored.  The same rows and seed give the same mix.
     """
-    words = F.coalesce(F.expr(f"regexp_count(`{text}`, '[^ \\t\\n\\x0B\\f\\r]+')"), F.lit(0)).cast("bigint")
+    words = F.coalesce(F.regexp_count(F.col(text), F.lit(r"[^ \t\n\x0B\f\r]+")), F.lit(0)).cast("bigint")
     sized = docs.select(F.col(source).cast("string").alias("source"), F.col(doc_id).alias("doc_id"), words.alias("size"))
     sized = stored(sized.groupBy("source", "doc_id").agg(F.sum("size").alias("size")), "mixture-sizes")
     sizes = {r["source"]: r["size"] for r in sized.groupBy("source").agg(F.sum("size").alias("size")).collect()}

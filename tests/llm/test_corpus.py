@@ -90,6 +90,12 @@ def test_mix_meets_its_targets(spark, monkeypatch):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mix_counts_words_between_ascii_white_space(spark):
+    texts = ["before six Boxes of 100 x", "a\x0bb\x0cc\td\r\ne", "f", "x0B", " \x0b\x0c ", "no\xa0break caf\xe9", "", None]
+    got = {r["doc_id"]: r["size"] for r in mix_sources(_table(spark, [(i, t, "a") for i, t in enumerate(texts)])).collect()}
+    assert got == {i: len((t or "").encode().split()) for i, t in enumerate(texts)}
+
+
 def test_pages_keep_the_article_only(spark):
     page = (
         "<html><head><title>t</title><script>x='</p>'</script></head><body class='no-comments'><header><h1>Site</h1></header><nav><a href=/>Home</a></nav>"
