@@ -10,6 +10,9 @@ column from their ends: each round puts one more byte in front of every context,
 which updates the order (a Burrows-Wheeler transform of the collection) and the
 common prefixes of neighbours.  Where neighbours share ``length`` bytes, both
 hold a repeated string.
+
+The contexts of a very common anchor would fill a task.  They are dealt out by
+hashes of the bytes that equal strings in them must share instead.
 """
 
 from __future__ import annotations
@@ -27,8 +30,10 @@ from linkledger.llm.blocks import prefix_hash, span_hash, text_blocks
 from linkledger.llm.storage import stored
 
 GRAM = 100
-#: Contexts put in order together; those of one anchor stay together even if there are more.
+#: Contexts put in order together, and the most places of one anchor for which that is done.
 TOGETHER = 1 << 15
+#: Neighbouring starts of strings that are looked up together before each is by itself.
+NEAR = 64
 #: Fills contexts that a document's start or end cuts short; it is never part of UTF-8.
 _FILL = 255
 
@@ -153,6 +158,29 @@ def partial_spans(reps: DataFrame, length: int) -> DataFrame:
     return reps.repartition("h").sortWithinPartitions("h").mapInArrow(run, f"doc_id {kind}, start int, end int")
 
 
+def _met_again(contexts: DataFrame, length: int, step: int) -> DataFrame:
+    """Each context cut down to ``step`` neighbouring starts of strings, where another context has the bytes that all of these strings share."""
+    spread = contexts.withColumn("low", F.explode(F.sequence("low", "high", F.lit(step)))).withColumn("high", F.least(F.col("low") + (step - 1), "high"))
+    start, first, last = F.col("start"), F.col("place") - (length - GRAM) + F.col("low"), F.col("place") - (length - GRAM) + F.col("high")
+    begin, stop = F.greatest(start, first), F.least("end", last + length)
+    cut = spread.where((last >= start) & (first + length <= F.col("end"))).select(
+        *("doc_id", "h", "alone", "place", "low", "high"),
+        begin.alias("start"),
+        stop.alias("end"),
+        F.substring("bytes", begin - start + 1, stop - begin).alias("bytes"),
+        F.xxhash64(F.substring("bytes", last - start + 1, first + length - last)).alias("shared"),
+    )
+    key = ["h", "low", "shared"]
+    return cut.join(cut.groupBy(key).agg(F.count("*").alias("n")).where("n > 1").select(key), key, "left_semi")
+
+
+def crowded_spans(reps: DataFrame, length: int) -> DataFrame:
+    """What ``partial_spans`` finds, for anchors with any number of contexts: these never meet in one task."""
+    every = reps.withColumn("low", F.lit(0)).withColumn("high", F.lit(length - GRAM))
+    near = stored(_met_again(every, length, NEAR), "crowded-contexts")
+    return _met_again(near, length, 1).where("alone").select("doc_id", "start", "end")
+
+
 def repeated_spans(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", length: int = 400) -> DataFrame:
     """(doc_id, start, end): byte spans of each text made of strings of ``length`` bytes that also start elsewhere.
 
@@ -172,7 +200,11 @@ def repeated_spans(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("binary").alias("bytes")).join(wanted, "doc_id")
     part = F.transform("parts", lambda p: F.struct(p["h"].alias("h"), p["alone"].alias("alone"), p["place"].alias("place"), p["start"].alias("start"), p["end"].alias("end"), F.substring("bytes", p["start"] + 1, p["end"] - p["start"]).alias("bytes")))
     cut = texts.select("doc_id", F.explode(part).alias("p")).select("doc_id", "p.*")
-    return whole.union(partial_spans(cut, length))
+    crowded = found.where(F.col("n_anchor") > TOGETHER).select("h").distinct()
+    if crowded.isEmpty():
+        return whole.union(partial_spans(cut, length))
+    cut, crowded = stored(cut, "contexts"), F.broadcast(crowded)  # few anchors, as each has many places
+    return whole.union(partial_spans(cut.join(crowded, "h", "left_anti"), length)).union(crowded_spans(cut.join(crowded, "h", "left_semi"), length))
 
 
 def remove_spans(docs: DataFrame, spans: DataFrame, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

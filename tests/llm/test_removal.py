@@ -7,6 +7,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from linkledger.llm import substrings
 from linkledger.llm.linededup import drop_lines, line_bitmaps, line_summary
 from linkledger.llm.simhash import allocate_thresholds, fingerprint, keep_one, near_duplicates
 from linkledger.llm.substrings import remove_spans, repeated_spans
@@ -86,6 +87,32 @@ def test_passages_against_a_plain_search(spark, length):
         assert (got[i]["n_bytes"], got[i]["n_removed"], got[i]["n_spans"], bytes(got[i]["kept"])) == (len(raw[i]), sum(gone), spans, kept), i
 
 
+def test_passages_around_a_very_common_notice(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "TOGETHER", 8)
+    ordered, largest = substrings.partial_spans, []
+
+    def watched(reps, length):
+        largest.append(reps.groupBy("h").count().agg(F.max("count")).first()[0] or 0)
+        return ordered(reps, length)
+
+    monkeypatch.setattr(substrings, "partial_spans", watched)
+    draw = random.Random(8)
+    notice, before, after = (_words(draw, n) for n in (120, 60, 60))
+    texts = []
+    for i in range(60):
+        size = draw.choice([150, 340, 390, 399, 400, 430])
+        around = draw.randint(0, 120), draw.randint(0, 120)
+        texts.append(_words(draw, draw.randint(0, 60)) + before[len(before) - around[0] :] + notice[:size] + after[: around[1]] + _words(draw, draw.randint(0, 60)))
+    texts += [texts[0], notice[:400], notice[:399], _words(draw, 200)]
+    docs = _table(spark, texts)
+    got = {r["doc_id"]: bytes(r["kept"]) for r in remove_spans(docs, repeated_spans(docs)).collect()}
+    raw = [t.encode() for t in texts]
+    gone = _repeats(raw, 400)
+    assert 0 < sum(map(any, gone)) < len(texts)
+    assert got == {i: bytes(b for b, g in zip(raw[i], gone[i], strict=True) if not g) for i in range(len(raw))}
+    assert max(largest) <= 8  # no task has to hold all contexts of the notice
+
+
 def test_passages_of_odd_tables(spark):
     docs = _table(spark, ["z" * 500, "z" * 500, "q" * 30, None], [1, 1, None, None])
     assert sorted((r["n_bytes"], r["n_removed"]) for r in remove_spans(docs, repeated_spans(docs)).collect()) == [(0, 0), (30, 0), (500, 500), (500, 500)]
