@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 
 #: How byte-level tokenizers split a text: contractions, then words, numbers and signs with the space before, then white space.
 PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: A space inside a run of white space that is one pre-token: it follows white space, and no word comes next.
+INNER_SPACE = regex.compile(r"\s (?!\S)")
 #: Counts that a worker remembers; beyond that it starts anew.
 REMEMBERED = 1 << 20
 _NO_RANK = np.iinfo(np.int32).max
@@ -89,12 +91,12 @@ class MergeTable:
     def count_texts(self, texts: list[str]) -> list[int]:
         """The number of tokens of each text.
 
-        A pre-token never goes on past a space that follows a character other than a space, so most texts
-        are sums over their words.  Texts with two spaces in a row or an added token are split as a whole.
+        Only runs of white space go on past a space, so most texts are sums over their words.  Texts with
+        a space inside such a run, with two spaces in a row or with an added token are split as a whole.
         """
         if len(self.pieces) > REMEMBERED or len(self.words) > REMEMBERED:
             self.pieces, self.words = {}, {}
-        odd = {i: [PRE_TOKEN.findall(part) for part in (self.added.split(t) if self.added else [t])] for i, t in enumerate(texts) if "  " in t or t[:1] == " " or (self.added and self.added.search(t))}
+        odd = {i: [PRE_TOKEN.findall(part) for part in (self.added.split(t) if self.added else [t])] for i, t in enumerate(texts) if "  " in t or t[:1] == " " or INNER_SPACE.search(t) or (self.added and self.added.search(t))}
         plain = {i: t.split(" ") for i, t in enumerate(texts) if i not in odd}
         new = {w: PRE_TOKEN.findall(" " + w) for w in set().union(*plain.values()) if w not in self.words}
         heads = {i: PRE_TOKEN.findall(w[0]) for i, w in plain.items()}

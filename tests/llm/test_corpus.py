@@ -38,7 +38,8 @@ def _texts(seed, n=60):
 def test_token_counts_agree_with_the_tokenizer(spark):
     content = jobs.tokenizer_file("byte_bpe_50k.json")
     reference = Tokenizer.from_str(content)
-    texts = _texts(1)
+    draw = random.Random(9)
+    texts = [*_texts(1), "a \xa0 \xa0 b", "a\n ", *("".join(draw.choice("ab  \xa0\n\u3000") for _ in range(12)) for _ in range(200))]
     rows = count_tokens(_table(spark, [(i, t, None) for i, t in enumerate(texts)]), content, limit=20).collect()
     want = [len(reference.encode(t or "", add_special_tokens=False).ids) for t in texts]
     assert {r["doc_id"]: (r["n_bytes"], r["n_tokens"], r["over_limit"]) for r in rows} == {i: (len((t or "").encode()), n, n > 20) for i, (t, n) in enumerate(zip(texts, want, strict=True))}
