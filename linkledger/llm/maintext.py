@@ -1,8 +1,9 @@
 """The main text of web pages, found by agreement among the pages of a host.
 
 The pages of a host share a template.  Each page scores its containers and
-votes for the smallest one that holds nearly all of its prose, by the path of
-tags and classes that leads there, numbers left out.  Spark adds up the votes
+votes for the smallest one that holds nearly all of its prose, widened to the
+whole article around it, by the path of tags and classes that leads there,
+numbers left out.  Spark adds up the votes
 of each host, and every page is read again inside the winning path.
 """
 
@@ -54,6 +55,8 @@ class Element:
     parent: Element | None = None
     prose: int = 0
     depth: int = 0
+    size: int = 0  # characters of text
+    linked: int = 0  # those in links, the page's heading aside
 
 
 @dataclass
@@ -77,7 +80,7 @@ def _opened(name: str, attributes: str, parent: Element) -> Element:
 def read_page(page: str) -> Page:
     """Read the tags of a page; unclosed and misplaced tags are put up with."""
     top = Element("", "", False)
-    out, here, parts, linked, links, at = Page([top]), top, [], 0, 0, 0
+    out, here, parts, linked, links, at, heading = Page([top]), top, [], 0, 0, 0, False
 
     def end_block() -> None:
         nonlocal parts, linked
@@ -87,6 +90,8 @@ def read_page(page: str) -> Page:
             prose, up = max(0, len(text) - linked), here
             while up:
                 up.prose += prose
+                up.size += len(text)
+                up.linked += 0 if heading else len(text) - prose
                 up = up.parent
         parts, linked = [], 0
 
@@ -117,6 +122,7 @@ def read_page(page: str) -> Page:
                 here = up.parent if up else here
         elif name in _BLOCK:
             end_block()
+            heading = name == "h1" and not tag[1]
         elif name == "a":
             links = 0 if tag[1] else 1
         elif name == "br":
@@ -126,12 +132,32 @@ def read_page(page: str) -> Page:
     return out
 
 
+def whole_article(part: Element) -> Element:
+    """The container of the article that ``part`` holds most of: an <article> around it, or what adds text rather than links.
+
+    The page's body is never taken, as it also has what stands around an article.
+    """
+    around = []
+    while part.parent and part.name not in ("html", "body"):
+        around.append(part)
+        part = part.parent
+    if not around:
+        return part
+    best = next((e for e in reversed(around) if e.name == "article"), around[0])
+    for element in around[around.index(best) + 1 :]:
+        if 2 * (element.linked - best.linked) > element.size - best.size:
+            break
+        best = element if element.size > best.size else best
+    return best
+
+
 def main_path(page: Page) -> tuple[str, int]:
-    """The path of the deepest container that holds nearly all prose of a page, and how much it holds."""
+    """The path of the article around the deepest container that holds nearly all prose of a page, and how much it holds."""
     best = page.elements[0]
     for element in page.elements:
         if element.depth > best.depth and not element.noise and element.prose >= max(1, MAIN_SHARE * page.elements[0].prose):
             best = element
+    best = whole_article(best)
     return best.path, best.prose
 
 

@@ -112,6 +112,18 @@ def test_pages_keep_the_article_only(spark):
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("tag", ["article", "main", "div class=story"])
+def test_pages_keep_what_stands_around_the_largest_part(spark, tag):
+    body = "".join(f"<p>Paragraph {i} of the article says something at length.</p>" for i in range(20))
+    page = (
+        f"<html><body><div class=top><a href=/>Home</a></div><div class=page><{tag}><h1><a href=/x>Title</a></h1><p>An intro.</p><div class=content>{body}</div><p>The end.</p></{tag.split()[0]}>"
+        "<ul><li><a href=/1>Another story</a><li><a href=/2>One more story</a></ul></div><div>Imprint</div></body></html>"
+    )
+    pages = spark.createDataFrame([(1, "http://a.example/x", page)], "page_id bigint, url string, html string")
+    lines = extract_main_text(pages).first()["text"].split("\n")
+    assert lines == ["Title", "An intro.", *(f"Paragraph {i} of the article says something at length." for i in range(20)), "The end."]
+
+
 def test_quality_on_documents_held_out(spark, data_root):
     folder = f"{data_root}/sf0.1"
     rows = jobs.document_quality(spark, folder).join(jobs.table(spark, folder, "labels"), "doc_id").where("held_out").collect()
