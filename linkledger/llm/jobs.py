@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkledger.llm.decontaminate import find_leaks
+from linkledger.llm.infill import fill_in_middle, restore_text
 from linkledger.llm.linededup import line_bitmaps, line_summary
 from linkledger.llm.maintext import extract_main_text
 from linkledger.llm.mixture import mix_sources
@@ -104,3 +105,13 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures of every document and whether cleaning by lines keeps it."""
     return judge_documents(table(spark, data_dir, "documents")).drop("clean_text")
+
+
+def infilling_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is rearranged for learning to fill in its middle, with hashes of the output and of the text rebuilt from it."""
+    moved = fill_in_middle(table(spark, data_dir, "documents"))
+    return moved.select(
+        *moved.columns[:-1],
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restore_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
