@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkledger.llm.decontaminate import find_leaks
+from linkledger.llm.divergence import source_divergence
 from linkledger.llm.infill import fill_in_middle, restore_text
 from linkledger.llm.linededup import line_bitmaps, line_summary
 from linkledger.llm.maintext import extract_main_text
@@ -115,3 +116,8 @@ def infilling_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("output", 256).alias("output_sha256"),
         F.sha2(restore_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
     )
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language stand apart in their words, and the terms that mark each source."""
+    return source_divergence(table(spark, data_dir, "documents"))
