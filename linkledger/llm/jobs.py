@@ -19,6 +19,7 @@ from linkledger.llm.simhash import near_duplicates
 from linkledger.llm.substrings import remove_spans, repeated_spans
 from linkledger.llm.tokencount import count_tokens
 from linkledger.llm.tokenfiles import read_token_files, write_token_files
+from linkledger.llm.toxicity import score_toxicity, train_toxicity
 from linkledger.sources.workspace import new_work_dir
 
 #: The id that ends a document in token files.
@@ -121,3 +122,10 @@ def infilling_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the sources of each language stand apart in their words, and the terms that mark each source."""
     return source_divergence(table(spark, data_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learnt from labels outside a fixed fifth of the documents."""
+    docs, held_out = table(spark, data_dir, "documents"), F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    scored = score_toxicity(docs, train_toxicity(docs, table(spark, data_dir, "labels").where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
