@@ -43,9 +43,13 @@ def sort_order(result: DataFrame) -> list[Column] | None:
     """The columns that put ``result`` in its own order, ties settled by every column; None if they can't be told.
 
     The order is read from the analysed query, so it is exactly what its ORDER BY means.  It can't be told
-    from the result if the query sorts by something that it doesn't return.
+    from the result if the query sorts by something that it doesn't return, or in a session without a local
+    Spark, which doesn't show its analysed query.
     """
-    plan = result._jdf.queryExecution().analyzed()
+    frame = getattr(result, "_jdf", None)
+    if frame is None:
+        return None
+    plan = frame.queryExecution().analyzed()
     while plan.nodeName() in ("GlobalLimit", "LocalLimit", "SubqueryAlias"):
         plan = plan.children().apply(0)
     keys = []

@@ -153,8 +153,6 @@ def history_by_run(flat_export: DataFrame, run_times: list[dt.datetime]) -> Data
     dropped), and rows are aggregated per (project, sub-account, invoice month,
     run index).  ``billed_history_as_of`` then rebuilds the history any run saw
     from this small table, so a backfill over many runs scans the export once.
-    Every sync reads the whole export, because rows may land long after their
-    ``export_time``.
     """
     runs = F.array(*[ts_lit(t) for t in run_times])
     index = F.size(F.filter(runs, lambda t: t < F.col("export_time")))

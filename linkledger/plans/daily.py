@@ -27,6 +27,7 @@ from linkledger.operators import snapshot as snap
 from linkledger.operators.validation import state_problems
 from linkledger.sources import landing, staging
 from linkledger.sources.export import flatten_export
+from linkledger.sources.export_totals import ExportTotals
 from linkledger.sources.state import SYNC, StateStore, empty_links
 from linkledger.sources.workspace import new_work_dir
 
@@ -63,6 +64,7 @@ class DailySync:
     projects: DataFrame
     export: DataFrame | None
     work_dir: str
+    export_path: str | None = None  # the folder that ``export`` reads; its files are then summed once and for all
     parent_id: str = settings.PARENT_ACCOUNT_ID
     tz: str = settings.TIME_ZONE
     reports: list[dict] = field(default_factory=list)
@@ -81,7 +83,7 @@ class DailySync:
             landing.read_projects(spark, data_dir),
             landing.read_export(spark, data_dir) if with_export else None,
             work_dir or new_work_dir(spark, "daily-sync"),
-            **kw,
+            **{"export_path": landing.table_path(data_dir, "cost_export") if with_export else None} | kw,
         )
 
     # -- inputs -----------------------------------------------------------------------------
@@ -136,13 +138,18 @@ class DailySync:
     def billed_history(self, run_at: dt.datetime) -> DataFrame | None:
         """The billing history run ``run_at`` sees (export rows with ``export_time`` at or before it).
 
-        The export is aggregated once for all runs of this sync, under the work folder.
+        Billing is aggregated once for all runs of this sync, under the work folder.  With an ``export_path``
+        only export files that earlier syncs in this work folder have not summed are read.
         """
         if self.export is None:
             return None
         if self._history is None:
             path = f"{self.work_dir}/history-runs-{uuid.uuid4().hex[:8]}"
-            lc.history_by_run(flatten_export(self.export), self.runs()).write.mode("errorifexists").parquet(path)
+            if self.export_path:
+                rows = ExportTotals(self.spark, self.export_path, f"{self.work_dir}/export-totals").as_of(self.runs())
+            else:
+                rows = flatten_export(self.export)
+            lc.history_by_run(rows, self.runs()).write.mode("errorifexists").parquet(path)
             self._history = self.spark.read.parquet(path)
         return lc.billed_history_as_of(self._history, self.runs().index(run_at))
 

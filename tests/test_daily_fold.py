@@ -100,7 +100,7 @@ def test_export_row_that_lands_late_is_latched_by_the_next_sync(spark, data_root
     # A made-up charge, exported five minutes before the last sync but landed after it.
     late = export_df(spark, [(quiet.sub_account_id, quiet.project_id, "202610", 1.0, "JPY", runs[6] - dt.timedelta(minutes=5), None)])
     second = daily.DailySync.landed(spark, data_dir, work_dir=first.work_dir)
-    second.export = second.export.unionByName(late)
+    second.export, second.export_path = second.export.unionByName(late), None
     got = second.resume().filter((F.col("project_id") == quiet.project_id) & (F.col("sub_account_id") == quiet.sub_account_id)).first()
     assert got.ever_billed
 
