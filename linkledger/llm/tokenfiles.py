@@ -14,7 +14,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import accumulate
 
@@ -30,6 +30,8 @@ from tokenizers import Tokenizer
 REMEMBERED_WORDS = 1 << 20
 _NULL_ID = np.iinfo(np.int64).min
 _PROBE = ["It's", "12", "<|x|>", "Éá,", "a-b", "..."]
+#: Marks that often follow a word without white space.
+_MARKS = b".,;:!?*#$%&"
 
 
 def file_system(path: str) -> tuple[pa.fs.FileSystem, str]:
@@ -41,7 +43,8 @@ class WordEncoder:
     """Encodes texts with a tokenizer, remembering the ids of words if the tokenizer drops white space.
 
     Such a tokenizer treats the words between white space one by one, so the ids of a text are those of
-    its words in a row.  Any other tokenizer gets each text whole.
+    its words in a row.  If it also parts words from the marks after them, each is looked up by itself, so "word"
+    and "word," are learnt once.  Any other tokenizer gets each text whole.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -51,8 +54,16 @@ class WordEncoder:
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         apart = [i for word in _PROBE for i in self._ids(word)]
         self.by_word = all(self._ids(gap.join(["", *_PROBE, ""])) == apart for gap in (" ", "\n", " \t\r\n  "))
+        marks = [*(chr(m) for m in _MARKS), "...", "!?", ".,", "***"]
+        self.apart = self.by_word and all(self._ids(w + m) == self._ids(w) + self._ids(m) for w in ("It", "it's", "wordplay", "Éa") for m in marks)
         self.known: dict[bytes, bytes] = {}
 
+    def _learn(self, words: Iterable[bytes]) -> None:
+        """Ask the tokenizer for the ids of some words."""
+        words = list(words)
+        found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+        self.known.update((w, np.array(e.ids, self.kind).tobytes()) for w, e in zip(words, found, strict=True))
+
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
@@ -64,9 +75,14 @@ class WordEncoder:
         words = set().union(*split)
         if len(self.known) > REMEMBERED_WORDS:
             self.known = {}
-        new = [w for w in words if w not in self.known]
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, self.kind).tobytes()) for w, e in zip(new, found, strict=True))
+        new = words.difference(self.known)
+        if self.apart:
+            bare = {w: c for w in new if (c := w.rstrip(_MARKS)) != w and c[-1:].isalpha()}
+            parts = {*bare.values(), *(w[len(c) :] for w, c in bare.items())}
+            self._learn(parts.union(new.difference(bare)).difference(self.known))
+            self.known.update((w, self.known[c] + self.known[w[len(c) :]]) for w, c in bare.items())
+        else:
+            self._learn(new)
         return [b"".join(map(self.known.__getitem__, w)) for w in split]
 
 
