@@ -66,14 +66,34 @@ def span_hash(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((prefix[ends] - prefix[starts]) * _powers("inverse", len(prefix))[starts])
 
 
-def shingle_hashes(data: np.ndarray, bounds: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+def _part_scripts(data: np.ndarray, letter: np.ndarray, cut: np.ndarray) -> None:
+    """Take non-ASCII punctuation out of ``letter`` and cut around characters of scripts that don't part words."""
+    lead = np.flatnonzero(data >= 0xC2)
+    one, two = data[lead].astype(np.int32), data[lead + 1].astype(np.int32)
+    at = one << 8 | two
+    three = np.minimum(lead + 2, len(data) - 1)
+    wide = (at == 0xEFBC) & ((data[three] <= 0x8F) | (data[three] >= 0x9A)) | (at == 0xEFBD) & (data[three] >= 0x9B) & (data[three] <= 0xA5)
+    marks = (at == 0xE280) | (at == 0xE281) | (at == 0xE380) | wide
+    for i in range(3):
+        letter[lead[marks] + i] = False
+    letter[lead[one == 0xC2]] = letter[lead[one == 0xC2] + 1] = False
+    han = (one >= 0xE3) & (one <= 0xE9) & (at != 0xE380) | (one == 0xF0) & (two >= 0xA0)  # Chinese characters and kana
+    other = (at >= 0xE0B8) & (at <= 0xE0BB) | (at >= 0xE180) & (at <= 0xE182) | (at == 0xE19E) | (at == 0xE19F)  # Thai, Lao, Burmese, Khmer
+    single = han | other
+    cut[lead[single]] = cut[lead[single] + np.where(one[single] == 0xF0, 4, 3)] = True
+
+
+def shingle_hashes(data: np.ndarray, bounds: np.ndarray, words: int, scripts: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """(text number, hash) of every run of ``words`` words in a block of lower-cased texts, in text order.
 
-    A word is a run of ASCII letters and digits and of non-ASCII characters.
+    A word is a run of ASCII letters and digits and of non-ASCII characters.  With ``scripts`` non-ASCII punctuation
+    parts words too, and each character of a script written without spaces is a word.
     """
     letter = _WORD_BYTE[data]
-    cut = np.zeros(len(data) + 1, bool)  # where a new text begins
+    cut = np.zeros(len(data) + 1, bool)  # where a new text or such a character begins
     cut[bounds] = True
+    if scripts:
+        _part_scripts(data, letter, cut)
     before, after = np.ones(len(data), bool), np.ones(len(data), bool)
     before[1:], after[:-1] = ~letter[:-1], ~letter[1:]
     starts = np.flatnonzero(letter & (before | cut[:-1]))

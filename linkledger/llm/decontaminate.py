@@ -26,11 +26,22 @@ from linkledger.llm.storage import stored
 FILTER_BITS = 24
 
 
-def word_shingles(df: DataFrame, key: str, text: str, words: int, filters: dict | None = None) -> DataFrame:
-    """(key, h) for each distinct word shingle of each text; ``filters`` keeps texts and shingles that can matter.
-
-    ``filters`` holds two bit arrays over the low bits of the hashes: a text is kept if any of its
-    shingles is in ``sketch``, and then sends its shingles in ``all``.
+def _item_shingles(data: np.ndarray, bounds: np.ndarray, words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(length, text number, hash) of the shingles of each text; one with fewer than ``words`` words is a single shingle."""
+    yield words, *shingle_hashes(data, bounds, words, scripts=True)
+    for length in range(1, words):
+        at, h = shingle_hashes(data, bounds, length, scripts=True)
+        alone = np.bincount(at, minlength=len(bounds))[at] == 1
+        yield length, at[alone], h[alone]
+
+
+def word_shingles(df: DataFrame, key: str, text: str, words: int, lengths: list[int] | None = None, filters: dict | None = None) -> DataFrame:
+    """(key, h, length) for each distinct word shingle of each text.
+
+    Without ``lengths`` these are runs of ``words`` words, or the whole text if it is shorter; with it, all
+    runs of these lengths.  ``filters`` keeps texts and shingles that can matter.  It holds two bit arrays over
+    the low bits of the hashes: a text is kept if any of its shingles is in ``sketch``, and then sends its
+    shingles in ``all``.
     """
     shared = df.sparkSession.sparkContext.broadcast(filters) if filters else None
 
@@ -38,22 +49,26 @@ def word_shingles(df: DataFrame, key: str, text: str, words: int, filters: dict
         bits = shared.value if shared else None
         for batch in batches:
             for row, data, bounds in text_blocks(pc.utf8_lower(batch.column(1))):
-                at, h = shingle_hashes(data, bounds, words)
+                found = [(n, *shingle_hashes(data, bounds, n, scripts=True)) for n in lengths] if lengths else _item_shingles(data, bounds, words)
                 if bits:
-                    hit = np.zeros(len(bounds), bool)
-                    hit[at[_has(bits["sketch"], h)]] = True
-                    keep = hit[at]
-                    at, h = at[keep], h[keep]
-                    keep = _has(bits["all"], h)
-                    at, h = at[keep], h[keep]
-                order = np.lexsort((h, at))
-                at, h = at[order], h[order]
-                first = np.ones(len(h), bool)
-                first[1:] = (at[1:] != at[:-1]) | (h[1:] != h[:-1])
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(at[first] + row)), pa.array(h[first].view(np.int64))], ["key", "h"])
+                    found, hit = list(found), np.zeros(len(bounds), bool)
+                    for _, at, h in found:
+                        hit[at[_has(bits["sketch"], h)]] = True
+                for length, at, h in found:
+                    if bits:
+                        keep = hit[at]
+                        at, h = at[keep], h[keep]
+                        keep = _has(bits["all"], h)
+                        at, h = at[keep], h[keep]
+                    order = np.lexsort((h, at))
+                    at, h = at[order], h[order]
+                    first = np.ones(len(h), bool)
+                    first[1:] = (at[1:] != at[:-1]) | (h[1:] != h[:-1])
+                    columns = [batch.column(0).take(pa.array(at[first] + row)), pa.array(h[first].view(np.int64)), pa.array(np.full(first.sum(), length, np.int32))]
+                    yield pa.RecordBatch.from_arrays(columns, ["key", "h", "length"])
 
     kind = df.schema[key].dataType.simpleString()
-    return df.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text")).mapInArrow(run, f"key {kind}, h bigint")
+    return df.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text")).mapInArrow(run, f"key {kind}, h bigint, length int")
 
 
 def _has(bits: np.ndarray, h: np.ndarray) -> np.ndarray:
@@ -88,8 +103,9 @@ def find_leaks(
 ) -> DataFrame:
     """Pairs (doc_id, item_id, shared, item_shingles, containment) of documents and the items leaked into them.
 
-    Case and punctuation do not matter.  Items of fewer than ``words`` words are too short to tell a leak
-    from common speech and are never reported; nor are null or empty texts.  Rows with a null id are left
+    Case and punctuation do not matter.  An item of fewer than ``words`` words counts where all its words stand
+    in a row; leave out items that are common speech.  In scripts written without spaces every character is a
+    word.  Null and empty texts are never reported.  Rows with a null id are left
     out, because a pair could not name them.  Rows that repeat an id are read as one text each and reported
     once, with the union of their shingles.  Columns other than the four named are ignored.
     """
@@ -98,16 +114,17 @@ def find_leaks(
     wanted = stored(
         word_shingles(items.where(F.col(item_id).isNotNull()), item_id, item_text, words)
         .distinct()
-        .select(F.col("key").alias("item_id"), "h", n.alias("n"), F.row_number().over(rare).alias("place"))
+        .select(F.col("key").alias("item_id"), "h", "length", n.alias("n"), F.row_number().over(rare).alias("place"))
         .withColumn("need", F.ceil(F.col("n") * F.lit(containment) - F.lit(1e-9)))
-        .select("item_id", "h", "n", "need", (F.col("place") <= F.col("n") - F.col("need") + 1).alias("in_sketch")),
+        .select("item_id", "h", "length", "n", "need", (F.col("place") <= F.col("n") - F.col("need") + 1).alias("in_sketch")),
         "leak-items",
     )
     filters = {"all": hash_filter(wanted), "sketch": hash_filter(wanted.where("in_sketch"))}
-    hits = stored(word_shingles(docs.where(F.col(doc_id).isNotNull()), doc_id, text, words, filters).distinct(), "leak-hits")
-    candidates = hits.join(wanted.where("in_sketch"), "h").select("key", "item_id").distinct()
+    lengths = sorted(r["length"] for r in wanted.select("length").distinct().collect()) or [words]
+    hits = stored(word_shingles(docs.where(F.col(doc_id).isNotNull()), doc_id, text, words, lengths, filters).distinct(), "leak-hits")
+    candidates = hits.join(wanted.where("in_sketch"), ["h", "length"]).select("key", "item_id").distinct()
     return (
-        hits.join(wanted, "h")
+        hits.join(wanted, ["h", "length"])
         .join(candidates, ["key", "item_id"], "left_semi")
         .groupBy("key", "item_id")
         .agg(F.count("*").alias("shared"), F.first("n").alias("n"), F.first("need").alias("need"))

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkledger.llm.storage import stored
+from linkledger.llm.storage import field, packed, stored
 
 _SPACE = " \t\n\x0b\x0c\r"
 
@@ -130,8 +130,8 @@ def drop_lines(docs: DataFrame, bitmaps: DataFrame, *, doc_id: str = "doc_id", t
 
     Columns and their order stay as they are.
     """
-    joined = _with_bitmaps(docs, bitmaps, doc_id, text)
-    return joined.select(*[F.col("__kept").alias(c) if c == text else joined[f"`{c}`"] for c in docs.columns])
+    joined = _with_bitmaps(packed(docs, doc_id=field(doc_id), text=field(text)), bitmaps, "doc_id", "text")
+    return joined.select(*[(F.col("__kept") if c == text else F.col("row").getField(c)).alias(c) for c in docs.columns])
 
 
 def _with_bitmaps(docs: DataFrame, bitmaps: DataFrame, doc_id: str, text: str) -> DataFrame:

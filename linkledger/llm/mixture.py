@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkledger.llm.storage import stored
+from linkledger.llm.storage import field, packed, stored
 
 #: Documents (or leftovers) that meet in one bucket, on average.
 BUCKET = 4096
@@ -158,7 +158,7 @@ def mix_sources(
 
 def apply_mix(docs: DataFrame, mix: DataFrame, *, doc_id: str = "doc_id", source: str = "source") -> DataFrame:
     """Every row of ``docs`` as often as ``mix`` takes its document, with the columns of ``docs``."""
-    wanted = mix.where("copies > 0").select(F.col("doc_id").alias("__id"), F.col("source").alias("__source"), F.col("copies").alias("__copies"))
-    same = docs[doc_id].eqNullSafe(F.col("__id")) & docs[source].cast("string").eqNullSafe(F.col("__source"))
-    joined = docs.join(wanted, same)
-    return joined.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies")))).select(*[docs[c] for c in docs.columns])
+    wanted = mix.where("copies > 0").select(F.col("doc_id").alias("mix_id"), F.col("source").alias("mix_source"), "copies")
+    rows = packed(docs, id=field(doc_id), source=field(source).cast("string"))
+    taken = rows.join(wanted, F.col("id").eqNullSafe(F.col("mix_id")) & rows["source"].eqNullSafe(F.col("mix_source")))
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

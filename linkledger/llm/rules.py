@@ -20,14 +20,16 @@ BOILERPLATE = (
     "lorem ipsum|subscribe to our|sign up for our|log ?in to|click here|read more|skip to content|alle rechte vorbehalten|datenschutzerkl|"
     "tous droits réservés|politique de confidentialité|todos los derechos reservados|política de privacidad)"
 )
-#: A line ends a sentence if one of these marks stands last, closing quotes and brackets aside.
-SENTENCE_END = r"""[.!?…:;。！？]["'”’»)\]]*\s*$"""
+#: Marks that end a sentence, in the scripts that have any.
+_STOPS = ".!?…。．！？｡।॥؟۔։።፧၊။។៕᠃᠉‼‽⁇⁈⁉᙮꘎꛳꓿"
+#: A line ends a sentence if one of these marks stands last, closing quotes and brackets aside.  Thai and Lao have none.
+SENTENCE_END = rf"""[{_STOPS}:;]["'”’»)\]」』]*\s*$|[\u0E00-\u0EFF]\s*$"""
 
 
 def line_fails(line: Column) -> Column:
     """Whether a line is no prose; blank lines pass, as they hold no text to lose."""
     words = F.regexp_count(line, F.lit(_WORD))
-    open_end = ~line.rlike(SENTENCE_END) & ((words < 20) | ~line.rlike(r"[.!?]\s"))  # a long line may be cut within its last sentence
+    open_end = ~line.rlike(SENTENCE_END) & ((words < 20) | ~line.rlike(rf"[{_STOPS}]\s"))  # a long line may be cut within its last sentence
     punctuation = open_end | (F.regexp_count(line, F.lit(f"[!?]{{2,}}(?=[{_SPACE}]|$)")) * 3 > words) | (F.regexp_count(line, F.lit(_SYMBOL)) * 2 > words)
     menu = F.regexp_count(line, F.lit(r"\s[|»›•·/>]\s")) * 4 > words
     boilerplate = (words < 40) & line.rlike(BOILERPLATE)

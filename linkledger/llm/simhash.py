@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from linkledger.llm.blocks import mix
 from linkledger.llm.components import connected_components
-from linkledger.llm.storage import stored
+from linkledger.llm.storage import field, packed, stored
 
 #: Counters for each self-join size estimate; its relative error is about sqrt(2 / SKETCH).
 SKETCH = 512
@@ -250,8 +250,12 @@ def near_duplicates(
 
 
 def keep_one(docs: DataFrame, groups: DataFrame, doc_id: str = "doc_id") -> DataFrame:
-    """``docs`` with one row of each component of ``near_duplicates``; rows with a null id stay.  Columns are unchanged."""
-    key = F.col("__kept")
-    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("__kept")).distinct()
-    found = docs.join(first, docs[doc_id] == first["__kept"]).withColumn("__row", F.row_number().over(Window.partitionBy(key).orderBy(key)))
-    return found.where("__row = 1").select(*[docs[c] for c in docs.columns]).union(docs.where(F.col(doc_id).isNull()))
+    """``docs`` with one row of each component of ``near_duplicates``; rows with a null id stay.  Columns are unchanged.
+
+    Of rows that repeat the id, a hash of their columns chooses one, so reruns agree.
+    """
+    hashed = [field(f.name) for f in docs.schema.fields if not any(k in f.dataType.simpleString() for k in ("map<", "variant"))]
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("first")).distinct()
+    rows = packed(docs, id=field(doc_id), draw=F.xxhash64(*hashed)).join(first, F.col("id") == F.col("first"))
+    place = F.row_number().over(Window.partitionBy("id").orderBy("draw"))
+    return rows.withColumn("place", place).where("place = 1").select("row.*").union(docs.where(field(doc_id).isNull()))

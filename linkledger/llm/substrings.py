@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkledger.llm.blocks import prefix_hash, span_hash, text_blocks
@@ -182,14 +182,25 @@ def crowded_spans(reps: DataFrame, length: int) -> DataFrame:
 
 
 def repeated_spans(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", length: int = 400) -> DataFrame:
-    """(doc_id, start, end): byte spans of each text made of strings of ``length`` bytes that also start elsewhere.
+    """(doc_id, text_hash, start, end): byte spans of each text made of strings of ``length`` bytes that also start elsewhere.
 
     Elsewhere is another place in the same text or in another one; strings don't cross texts.  Spans may
     overlap.  Texts are UTF-8; null, empty and shorter ones have none.  Rows with a null id are left out.  Rows that
-    repeat an id are texts of their own, so exact copies of a row repeat each other, but their spans share the
-    id.  Other columns are ignored.
+    repeat an id are texts of their own, told apart by ``text_hash``; exact copies of a row repeat each other.
+    Other columns are ignored.
     """
-    found = stored(anchor_rows(docs.where(F.col(doc_id).isNotNull()), doc_id, text, length), "anchors")
+    row = F.struct(F.col(doc_id).alias("id"), _text_hash(text).alias("text_hash"))
+    docs = docs.where(F.col(doc_id).isNotNull()).select(row.alias("doc_id"), F.col(text).cast("string").alias("text"))
+    return _repeated_spans(docs, length).select(F.col("doc_id.id").alias("doc_id"), "doc_id.text_hash", "start", "end")
+
+
+def _text_hash(text: str) -> Column:
+    return F.xxhash64(F.col(text).cast("string"))
+
+
+def _repeated_spans(docs: DataFrame, length: int) -> DataFrame:
+    """(doc_id, start, end) for ``docs`` (doc_id, text), whose ids differ unless their texts agree."""
+    found = stored(anchor_rows(docs, "doc_id", "text", length), "anchors")
     often = found.groupBy("h").agg(F.count("*").alias("n_anchor")).where("n_anchor > 1")
     found = stored(found.join(often, "h"), "repeated-anchors")  # most anchors occur once and end here
     one = F.min(F.struct("doc_id", "place", "start", "end")).alias("one")
@@ -197,7 +208,7 @@ def repeated_spans(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text
     whole = found.join(met.where("n > 1").select("h", "context"), ["h", "context"], "left_semi").select("doc_id", "start", "end")
     reps = met.where("n < n_anchor").select("h", (F.col("n") == 1).alias("alone"), "one.*")
     wanted = reps.groupBy("doc_id").agg(F.collect_list(F.struct("h", "alone", "place", "start", "end")).alias("parts"))
-    texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("binary").alias("bytes")).join(wanted, "doc_id")
+    texts = docs.select("doc_id", F.col("text").cast("binary").alias("bytes")).join(wanted, "doc_id")
     part = F.transform("parts", lambda p: F.struct(p["h"].alias("h"), p["alone"].alias("alone"), p["place"].alias("place"), p["start"].alias("start"), p["end"].alias("end"), F.substring("bytes", p["start"] + 1, p["end"] - p["start"]).alias("bytes")))
     cut = texts.select("doc_id", F.explode(part).alias("p")).select("doc_id", "p.*")
     crowded = found.where(F.col("n_anchor") > TOGETHER).select("h").distinct()
@@ -228,9 +239,9 @@ def remove_spans(docs: DataFrame, spans: DataFrame, *, doc_id: str = "doc_id", t
         return pd.DataFrame(out, columns=["n_removed", "n_spans", "kept"])
 
     packed = F.shiftleft(F.col("start").cast("bigint"), 32).bitwiseOR(F.col("end").cast("bigint"))
-    lists = spans.groupBy(F.col("doc_id").alias("__id")).agg(F.collect_set(packed).alias("spans"))
-    read = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary").alias("bytes"))
-    joined = read.join(lists, read["doc_id"] == lists["__id"], "left")
+    lists = spans.groupBy(F.col("doc_id").alias("__id"), "text_hash").agg(F.collect_set(packed).alias("spans"))
+    read = docs.select(F.col(doc_id).alias("doc_id"), _text_hash(text).alias("__hash"), F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary").alias("bytes"))
+    joined = read.join(lists, (read["doc_id"] == lists["__id"]) & (read["__hash"] == lists["text_hash"]), "left")
     hit = F.col("spans").isNotNull()  # other texts stay out of Python
     done = joined.withColumn("cut", F.when(hit, cut(F.when(hit, F.col("bytes")), "spans")))
     return done.select(

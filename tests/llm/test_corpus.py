@@ -18,7 +18,9 @@ from linkledger.llm.decontaminate import drop_leaked, find_leaks
 from linkledger.llm.maintext import extract_main_text
 from linkledger.llm.mixture import apply_mix, mix_sources, source_targets
 from linkledger.llm.quality import keep_good, score_quality, train_quality
+from linkledger.llm.linededup import drop_lines, line_bitmaps
 from linkledger.llm.rules import judge_documents
+from linkledger.llm.simhash import keep_one, near_duplicates
 from linkledger.llm.tokencount import count_tokens
 from linkledger.llm.tokenfiles import read_token_files, write_token_files
 
@@ -183,16 +185,20 @@ def test_leaks_against_sets_of_shingles(spark):
         docs.append((i, ", ".join(words).upper(), None))
     docs += [(None, items[0][1], None), (200, None, None), (7, items[1][1], None)]
 
-    def shingles(texts):
-        runs = ((t or "").lower().replace(",", "").split() for t in texts)
-        return {tuple(w[i : i + 5]) for w in runs for i in range(len(w) - 4)}
+    def runs(texts, n):
+        words = ((t or "").lower().replace(",", "").split() for t in texts)
+        return {tuple(w[i : i + n]) for w in words for i in range(len(w) - n + 1)}
+
+    def shingles(texts):  # a text of fewer than five words is one shingle
+        return set().union(*(runs([t], min(5, len((t or "").split()))) for t in texts if (t or "").split()))
 
     ids = {i for i, *_ in docs if i is not None}
-    have = {i: shingles(t for j, t, _ in docs if j == i) for i in ids}
+    have = {i: set().union(*(runs([t for j, t, _ in docs if j == i], n) for n in range(1, 6))) for i in ids}
     want = {}
     for item in {i for i, _ in items if i is not None}:
         own = shingles(t for j, t in items if j == item)
         want |= {(d, item): (len(own & s), len(own)) for d, s in have.items() if own and len(own & s) >= 0.8 * len(own)}
+    assert any(n == 1 for _, n in want.values())
     assert len(want) > 10
     table = _table(spark, docs)
     leaks = find_leaks(table, spark.createDataFrame([(*i, "h") for i in items], "item_id bigint, text string, h string"))
@@ -203,6 +209,41 @@ def test_leaks_against_sets_of_shingles(spark):
     assert find_leaks(table.limit(0), table.limit(0).withColumnRenamed("doc_id", "item_id")).count() == 0
 
 
+def test_leaks_of_short_items_and_unspaced_scripts(spark):
+    docs = ["On a log sat four little green frogs, asleep.", "昨日は雨が降りました。東京の桜はとても綺麗です。また来ます", "Four little frogs, green", "東京の桜。はとても綺麗", "« Été », dit-il", None, "ฝนตกหนักมากที่กรุงเทพ"]
+    items = ["four little green frogs", "東京の桜はとても綺麗です", "été dit", "", "ตกหนักมาก"]
+    items = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    found = find_leaks(_table(spark, [(i, t, None) for i, t in enumerate(docs)]), items)
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(0, 0), (1, 1), (4, 2), (6, 4)}
+
+
+def test_steps_take_columns_of_any_name(spark):
+    names = ["a.b", "__kept", "__row", "__copy", "__keep", "__id", "row", "id", "first", "place", "draw", "copies", "mix_id", "n"]
+    texts = [(1, "one two three four", "s"), (1, "five six seven", "s"), (2, "one two three four", "s"), (None, None, None)]
+    docs = spark.createDataFrame([(*r, *names) for r in texts], f"doc_id bigint, text string, source string, {', '.join(f'`{n}` string' for n in names)}")
+    one = keep_one(docs, near_duplicates(docs))
+    assert one.columns == docs.columns and one.count() == 2
+    assert sorted(map(str, one.collect())) == sorted(map(str, keep_one(docs.repartition(3), near_duplicates(docs)).collect()))
+    mixed = apply_mix(docs, mix_sources(docs))
+    assert mixed.columns == docs.columns and {r["a.b"] for r in mixed.collect()} == {"a.b"}
+    dropped = drop_lines(docs, line_bitmaps(docs, min_chars=5, min_docs=2))
+    assert dropped.columns == docs.columns and sorted(str(r["text"]) for r in dropped.collect()) == ["", "None", "five six seven", "one two three four"]
+
+
+def test_rules_know_the_stops_of_many_scripts(spark):
+    # Lines made up for the test: the same words in another order each.
+    draw = random.Random(2)
+
+    def lines(words, stop):
+        return "\n".join(" ".join(draw.sample(words.split(), 12)) + stop for _ in range(8))
+
+    hindi = lines("गाँव के लोग सुबह खेत में काम करने जाते हैं और शाम को लौटते", "।")
+    thai = lines("ชาวบ้าน ออกไป ทำงาน ในไร่ ในนา ตอนเช้า และ กลับมา บ้าน ตอนเย็น ทุกวัน เสมอ ครับ", "")
+    english = lines("villagers go to work in the fields each morning and return home at dusk", "")
+    judged = judge_documents(_table(spark, [(1, hindi, None), (2, thai, None), (3, english, None)]))
+    assert {r["doc_id"]: r["kept"] for r in judged.collect()} == {1: True, 2: True, 3: False}
+
+
 def test_pipeline_runs_on_odd_tables(spark, data_root):
     docs = jobs.table(spark, f"{data_root}/odd", "documents")
     for name, step in corpus_pipeline.STAGES:

@@ -87,6 +87,14 @@ def test_passages_against_a_plain_search(spark, length):
         assert (got[i]["n_bytes"], got[i]["n_removed"], got[i]["n_spans"], bytes(got[i]["kept"])) == (len(raw[i]), sum(gone), spans, kept), i
 
 
+def test_texts_that_share_an_id_are_told_apart(spark):
+    draw = random.Random(5)
+    shared, own = _words(draw, 130), _words(draw, 130)
+    docs = _table(spark, [shared, own, shared, None], [1, 1, 2, 1])
+    got = remove_spans(docs, repeated_spans(docs)).collect()
+    assert sorted(bytes(r["kept"]).decode() for r in got) == ["", "", "", own]
+
+
 def test_passages_around_a_very_common_notice(spark, monkeypatch):
     monkeypatch.setattr(substrings, "TOGETHER", 8)
     ordered, largest = substrings.partial_spans, []
