@@ -59,6 +59,60 @@ def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["part"], batch["source"], split_terms(batch["text"])], ["part", "source", "terms"])
 
 
+def _sum_by(key: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each key once, with the sum of its values."""
+    order = np.argsort(key)
+    key = key[order]
+    first = np.flatnonzero(np.diff(key, prepend=-1))
+    return key[first], np.add.reduceat(value[order], first) if len(first) else value[:0]
+
+
+def _vector_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sparse vectors (source, i, n) summed by source within each batch, one row for each entry."""
+    for batch in batches:
+        source = batch["source"].dictionary_encode()
+        owner = np.repeat(source.indices.to_numpy().astype(np.int64), batch["i"].value_lengths().to_numpy())
+        key, n = _sum_by(owner << 32 | batch["i"].flatten().to_numpy(), batch["n"].flatten().to_numpy().astype(np.int64))
+        yield pa.RecordBatch.from_arrays([source.dictionary.take(pa.array(key >> 32)), pa.array((key & 0xFFFFFFFF).astype(np.int32)), pa.array(n)], ["source", "i", "n"])
+
+
+def _common_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(lang, a, b, x): what the terms that two sources both use change in their distance; rows come ordered by term."""
+
+    def gap(p: np.ndarray, q: np.ndarray) -> np.ndarray:
+        return (p - q) ** 2 // (p + q)
+
+    def pairs(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        lang, source = (rows[c].combine_chunks().dictionary_encode() for c in ("lang", "source"))
+        in_lang, by = (c.indices.to_numpy().astype(np.int64) for c in (lang, source))
+        p, none, run, n = rows["p"].to_numpy(), rows["none"].to_numpy(), starts(rows).cumsum(), len(source.dictionary)
+        for step in range(1, len(rows)):  # each row with the one so many places on, as long as any two share a term
+            a = np.flatnonzero(run[step:] == run[:-step])
+            if not len(a):
+                return
+            b = a + step
+            x = gap(p[a], p[b]) - gap(p[a], none[b]) - gap(none[a], p[b]) + gap(none[a], none[b])
+            key, x = _sum_by((in_lang[a] * n + by[a]) * n + by[b], x)
+            names = lang.dictionary.take(pa.array(key // (n * n))), source.dictionary.take(pa.array(key // n % n)), source.dictionary.take(pa.array(key % n))
+            yield pa.RecordBatch.from_arrays([*names, pa.array(x)], ["lang", "a", "b", "x"])
+
+    def starts(rows: pa.Table) -> np.ndarray:
+        """Whether each row is the first of its term."""
+        codes = [rows[c].combine_chunks().dictionary_encode().indices.to_numpy() for c in ("lang", "term")]
+        return np.logical_or.reduce([np.diff(c, prepend=-1) != 0 for c in codes])
+
+    held = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        held = pa.concat_tables([held, rows]) if held else rows
+        if len(held):
+            last = int(np.flatnonzero(starts(held))[-1])  # the last term may go on in the next batch
+            yield from pairs(held.slice(0, last))
+            held = held.slice(last)
+    if held:
+        yield from pairs(held)
+
+
 def term_counts(docs: DataFrame, languages: list[str], min_docs: int) -> Iterator[DataFrame]:
     """(lang, source, term, n) for each language: occurrences by source of the terms that ``min_docs`` of its documents hold.
 
@@ -67,17 +121,19 @@ def term_counts(docs: DataFrame, languages: list[str], min_docs: int) -> Iterato
     spark = docs.sparkSession
     path = new_work_dir(spark, "language-terms")
     kind = "part string, source string, terms array<string>"
-    docs.select(F.md5("lang").alias("part"), "source", "text").mapInArrow(_terms, kind).write.partitionBy("part").parquet(path)
+    found = docs.select(F.md5("lang").alias("part"), "source", "text").mapInArrow(_terms, kind)
+    found.write.partitionBy("part").option("parquet.enable.dictionary", "false").parquet(path)  # too many terms for one
     rows = spark.read.schema(kind).parquet(path)
     # The vectoriser refuses to learn nothing, so it also learns a blank, which no text has as a term.
     blank = spark.createDataFrame([([" "],)] * min_docs, "terms array<string>")
     for lang in languages:
         own = rows.where(F.col("part") == F.md5(F.lit(lang))).select("source", "terms")
         model = CountVectorizer(inputCol="terms", outputCol="vector", minDF=min_docs, vocabSize=_ALL_TERMS).fit(own.select("terms").union(blank))
-        names = spark.createDataFrame(pa.table({"i": pa.array(range(len(model.vocabulary)), pa.int32()), "term": model.vocabulary}))
+        words = pa.array(model.vocabulary, pa.string())
+        names = spark.createDataFrame(pa.table({"i": np.arange(len(words), dtype=np.int32), "term": words}))
         vector = F.unwrap_udt("vector")
-        entries = model.transform(own).select("source", F.explode(F.arrays_zip(vector["indices"].alias("i"), vector["values"].alias("n"))).alias("e"))
-        sums = entries.groupBy("source", "e.i").agg(F.sum(F.col("e.n").cast("long")).alias("n"))
+        vectors = model.transform(own).select("source", vector["indices"].alias("i"), vector["values"].alias("n"))
+        sums = vectors.mapInArrow(_vector_sums, "source string, i int, n long").groupBy("source", "i").agg(F.sum("n").alias("n"))
         yield sums.join(names, "i").select(F.lit(lang).alias("lang"), "source", "term", "n")
 
 
@@ -121,10 +177,8 @@ def compare_sources(sizes: DataFrame, counts: DataFrame, top: int) -> DataFrame:
     base = groups.select(*a, "v", F.col("none").alias("none_a")).join(others, "lang").where("a <> b").select("lang", "a", "b", (F.col("v") * neither).alias("x"))
     alike = shares.groupBy(*a, F.col("none").alias("none_a"), "p").agg(F.count("*").alias("terms"))
     single = alike.join(others, "lang").where("a <> b").groupBy("lang", "a", "b").agg(F.sum(F.col("terms") * (_gap(F.col("p"), F.col("none_b")) - neither)).alias("x"))
-    left = shares.select("term", *a, F.col("p").alias("p_a"), F.col("none").alias("none_a"))
-    right = shares.select("term", *b, F.col("p").alias("p_b"), F.col("none").alias("none_b"))
-    shift = _gap(F.col("p_a"), F.col("p_b")) - _gap(F.col("p_a"), F.col("none_b")) - _gap(F.col("none_a"), F.col("p_b")) + neither
-    common = left.join(right, ["lang", "term"]).where("a < b").groupBy("lang", "a", "b").agg(F.sum(shift).alias("x"))
+    together = shares.select("lang", "term", "source", "p", "none").repartition("lang", "term").sortWithinPartitions("lang", "term")
+    common = together.mapInArrow(_common_terms, "lang string, a string, b string, x long")
     parts = base.union(single.union(common).select("lang", both_ways, "x").select("lang", "way.a", "way.b", "x"))
     unknown = sizes.join(langs, "lang", "left_anti").select("lang", "source")
     empty = unknown.select(*a).join(unknown.select(*b), "lang").where("a <> b").select("lang", "a", "b", F.lit(0).cast("long").alias("x"))
