@@ -44,6 +44,11 @@ _NOISE = set(
     "respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 
+# Those that also mark a single paragraph or span inside an article, and the elements asked for them.
+_INSERTED = set("ad ads advert adverts advertisement advertising consent cookie cookies newsletter notice notification popup promo sponsor sponsored".split())
+_MAY_INSERT = {"p", "li", "address", "figcaption", "span", "a", "small", "strong", "em", "b", "i"}
+_NEXT_BLOCK = "|".join(sorted(_BLOCK | _CONTAINER | _ASIDE))
+
 
 @dataclass
 class Element:
@@ -72,11 +77,20 @@ def _opened(name: str, attributes: str, parent: Element) -> Element:
     classes = re.sub(r"\d+", "#", " ".join(sorted(found.get("class", "").lower().split())))
     words = set(re.split(r"[^a-z]+", f"{found.get('class', '')} {found.get('id', '')} {found.get('role', '')}".lower()))
     hidden = "hidden" in found or re.search(r"display\s*:\s*none", found.get("style", ""))
-    heading = name == "header" and "/article" in parent.path  # an article's own heading
+    heading = name == "header" and ("/article" in parent.path or "/main" in parent.path)  # an article's own heading
     noise = parent.noise or bool(hidden) or (name in _ASIDE and not heading) or (name not in ("html", "body", "main", "article") and bool(words & _NOISE))
     return Element(name, f"{parent.path}/{name}" + (f".{classes.replace(' ', '.')}" if classes else ""), noise, parent, depth=parent.depth + 1)
 
 
+def _inserted_end(page: str, at: int, name: str, attributes: str) -> int:
+    """Where a paragraph or span ends that is an advert or notice by its class; ``at`` for any other."""
+    words = set(re.split(r"[^a-z]+", " ".join(b or c or d for a, b, c, d in _ATTRIBUTE.findall(attributes) if a.lower() in ("class", "id")).lower()))
+    if not words & _INSERTED:
+        return at
+    end = re.compile(rf"</{name}\b[^>]*(?:>|\Z)|<(?=/?(?:{_NEXT_BLOCK})\b)", re.I).search(page, at)
+    return len(page) if not end else end.end() if end[0] != "<" else end.start()
+
+
 def read_page(page: str) -> Page:
     """Read the tags of a page; unclosed and misplaced tags are put up with."""
     top = Element("", "", False)
@@ -127,6 +141,11 @@ def read_page(page: str) -> Page:
             links = 0 if tag[1] else 1
         elif name == "br":
             parts.append(" ")
+        if name in _MAY_INSERT and not tag[1] and tag[3]:
+            after = _inserted_end(page, at, name, tag[3])
+            if after != at and name == "a":
+                links = 0
+            at = after
     add(page[at:])
     end_block()
     return out
@@ -151,21 +170,30 @@ def whole_article(part: Element) -> Element:
     return best
 
 
-def main_path(page: Page) -> tuple[str, int]:
-    """The path of the article around the deepest container that holds nearly all prose of a page, and how much it holds."""
+def main_part(page: Page) -> Element:
+    """The article around the deepest container that holds nearly all prose of a page."""
     best = page.elements[0]
     for element in page.elements:
         if element.depth > best.depth and not element.noise and element.prose >= max(1, MAIN_SHARE * page.elements[0].prose):
             best = element
-    best = whole_article(best)
-    return best.path, best.prose
+    return whole_article(best)
+
+
+def _within(element: Element | None, part: Element) -> bool:
+    while element and element.depth > part.depth:
+        element = element.parent
+    return element is part
 
 
 def text_within(page: Page, path: str | None) -> str:
-    """The blocks inside the containers at ``path``, one a line; without such a container, inside the page's own choice."""
-    if path is None or not any(e.path == path and e.prose for e in page.elements):
-        path = main_path(page)[0]
-    return "\n".join(text for element, text in page.blocks if f"{element.path}/".startswith(f"{path}/"))
+    """The blocks of the article, one a line: in the container at ``path`` with the most prose, others there being its neighbours.
+
+    Where that holds less than half of the page's prose the page is built in another way, and its own choice counts.
+    """
+    part = max((e for e in page.elements if e.path == path), key=lambda e: e.prose, default=None)
+    if part is None or not part.prose or 2 * part.prose < page.elements[0].prose:
+        part = main_part(page)
+    return "\n".join(text for element, text in page.blocks if _within(element, part))
 
 
 def extract_main_text(pages: DataFrame, *, page_id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
@@ -181,8 +209,8 @@ def extract_main_text(pages: DataFrame, *, page_id: str = "page_id", url: str =
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [main_path(read_page(x.as_py())) for x in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([p for p, _ in found], pa.string()), pa.array([n for _, n in found], pa.int64())], ["host", "path", "prose"])
+            found = [main_part(read_page(x.as_py())) for x in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([e.path for e in found], pa.string()), pa.array([e.prose for e in found], pa.int64())], ["host", "path", "prose"])
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

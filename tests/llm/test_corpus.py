@@ -126,6 +126,20 @@ def test_pages_keep_what_stands_around_the_largest_part(spark, tag):
     assert lines == ["Title", "An intro.", *(f"Paragraph {i} of the article says something at length." for i in range(20)), "The end."]
 
 
+def test_pages_of_a_host_with_two_templates_and_inserted_adverts(spark):
+    # Pages made up for the test.
+    prose = [f"Paragraph {i} of the story says something at length." for i in range(12)]
+    body = "".join(f"<p>{x}</p>" for x in prose)
+    bare = f"<div><a href=/>Home</a> <a href=/n>News</a></div><div>{body}</div><div>Imprint of the publisher</div>"
+    teaser = f"<div class=story><p>A short teaser.</p></div><div class=long>{body}</div>"
+    advert = f"<main><header><h1>Title</h1></header><p class='advert'>Buy now</p><p class=cookie-notice>We store things<p>Start <span class=\"ad\">cheap</span> here.</p>{body}</main>"
+    pages = [(1, "http://bare.example/1", bare), (2, "http://two.example/1", teaser), (6, "http://ads.example/1", advert)]
+    pages += [(i, f"http://two.example/{i}", f"<div class=story>{body}{body}</div>") for i in (3, 4, 5)]
+    got = {r["page_id"]: r["text"].split("\n") for r in extract_main_text(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()}
+    assert got[1] == prose and got[2] == prose and got[3] == prose + prose
+    assert got[6] == ["Title", "Start here.", *prose]
+
+
 def test_quality_on_documents_held_out(spark, data_root):
     folder = f"{data_root}/sf0.1"
     rows = jobs.document_quality(spark, folder).join(jobs.table(spark, folder, "labels"), "doc_id").where("held_out").collect()
