@@ -1,7 +1,8 @@
 """Finding toxic texts by how well toxic language helps to compress them.
 
 Two zstandard dictionaries are trained: one on ordinary texts, and one on the strings that toxic texts
-share with each other but hardly with ordinary ones.  A text is cut into short windows, and each is compressed
+share with each other but hardly with ordinary ones.  Letters at the beginning of a word are changed by their
+place in it, so that an insult doesn't match the same letters inside ordinary words.  A text is cut into short windows, and each is compressed
 with the ordinary dictionary alone and with both.  Windows that the toxic dictionary shortens by more
 than a calibrated number of bytes count against the text; a calibrated curve turns their sum into a chance.
 """
@@ -29,9 +30,21 @@ ORDINARY_BYTES, TOXIC_BYTES = 1 << 15, 1 << 12
 #: Toxic strings are built of runs of so many bytes, found in this share of the toxic texts at least and so much rarer in ordinary ones.
 GRAM, SHARE, RARER = 6, 0.03, 8
 LEVEL = 3
+#: Letters of a word that its beginning has, and what each place adds to a byte.
+BEGINNING, STEP = 6, 37
 _LOWER = np.array([b | 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 
 
+def spelled(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Texts in lower case, with bytes that tell their place in a word: 1 to ``BEGINNING``, which later ones share."""
+    lower, at = _LOWER[data], np.arange(len(data))
+    before = np.where(lower <= 32, at, -1)
+    starts = bounds[:-1][np.diff(bounds) > 0]
+    before[starts] = np.maximum(before[starts], starts - 1)
+    place = np.minimum(at - np.maximum.accumulate(before), BEGINNING)
+    return lower + (place * STEP).astype(np.uint8)
+
+
 def _grams(text: np.ndarray) -> np.ndarray:
     """Every run of ``GRAM`` bytes as a number."""
     wide, n = text.astype(np.uint64), max(0, len(text) - GRAM + 1)
@@ -102,7 +115,7 @@ class ToxicityModel:
         ends = bounds[text] + (nth + 1) * sizes[text] // count[text]
         if not len(text):
             return text, text
-        windows = zstandard.BufferWithSegments(_LOWER[data].tobytes(), np.column_stack([starts, ends - starts]).astype(np.uint64).tobytes())
+        windows = zstandard.BufferWithSegments(spelled(data, bounds).tobytes(), np.column_stack([starts, ends - starts]).astype(np.uint64).tobytes())
         alone, both = (np.fromiter(map(len, c.multi_compress_to_buffer(windows, threads=1)), np.int64, len(text)) for c in self.compressors)
         return text, alone - both
 
@@ -130,7 +143,7 @@ def fit_toxicity(texts: pa.Array, toxic: np.ndarray, odds: float = 1.0) -> Toxic
 
     The thresholds are set on savings of dictionaries trained on the other half of the texts.
     """
-    flat = [_LOWER[data[a:b]] for _, data, bounds in text_blocks(texts) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+    flat = [t for _, data, bounds in text_blocks(texts) for t in np.split(spelled(data, bounds), bounds[1:-1])]
     half, n = np.arange(len(flat)) % 2, len(flat)
     if min(len(np.unique(toxic[half == k])) for k in (0, 1)) < 2:
         share = (toxic.sum() * odds + 1) / (toxic.sum() * odds + (~toxic).sum() + 2)

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from linkledger.llm import jobs
-from linkledger.llm.toxicity import ToxicityModel, evidence, score_toxicity, train_toxicity
+from linkledger.llm.toxicity import ToxicityModel, evidence, score_toxicity, spelled, train_toxicity
 
 
 def test_toxicity_on_documents_held_out(spark, data_root):
@@ -16,8 +16,9 @@ def test_toxicity_on_documents_held_out(spark, data_root):
     assert len(rows) > 400
     assert all(r["held_out"] == (zlib.crc32(str(r["doc_id"]).encode()) % 5 == 0) for r in rows)
     caught = [r["predicted"] for r in rows if r["toxic"] and r["lang"] == "en"]
+    others = [r["predicted"] for r in rows if r["toxic"] and r["lang"] in ("de", "fr")]
     wrong = [r["predicted"] for r in rows if not r["toxic"]]
-    assert np.mean(caught) > 0.75 and np.mean(wrong) < 0.02
+    assert np.mean(caught) > 0.75 and np.mean(others) > 0.5 and np.mean(wrong) < 0.02
 
 
 def test_toxicity_of_odd_tables(spark):
@@ -37,14 +38,26 @@ def test_toxicity_of_odd_tables(spark):
     assert score_toxicity(docs.limit(0), model).count() == 0
 
 
+def in_bytes(text: str) -> bytes:
+    return spelled(np.frombuffer(text.encode(), np.uint8), np.array([0, len(text.encode())])).tobytes()
+
+
+def test_beginnings_of_words_match_only_beginnings():
+    texts = ["Bad badly", "", " unbad", "bad"]
+    bounds = np.cumsum([0, *map(len, texts)])
+    whole = spelled(np.frombuffer("".join(texts).encode(), np.uint8), bounds).tobytes()
+    assert whole == b"".join(map(in_bytes, texts))
+    assert in_bytes("bad") in in_bytes("a badly") and in_bytes("bad") not in in_bytes("unbad")
+
+
 def test_savings_are_those_of_single_windows():
-    model = ToxicityModel(b"the harvest of the year was noted " * 9, b"blithering fool " * 3, 1, 1.0, 0.0)
+    model = ToxicityModel(in_bytes("the harvest of the year was noted " * 9), in_bytes("blithering fool " * 3), 1, 1.0, 0.0)
     texts = ["Blithering fool of the year " * 9, "", "short", "the harvest " * 30]
     data = np.frombuffer("".join(texts).encode(), np.uint8)
     bounds = np.cumsum([0, *map(len, texts)])
     text, saved = model.savings(data, bounds)
     assert np.bincount(text, minlength=4).tolist() == [3, 0, 1, 4] and saved[0] > 0
-    first = texts[0].lower().encode()[: len(texts[0]) // 3]
+    first = in_bytes(texts[0])[: len(texts[0]) // 3]
     assert saved[0] == len(model.compressors[0].compress(first)) - len(model.compressors[1].compress(first))
     want = evidence(text, saved, 4, 1)
     assert np.allclose(model.scores(pa.array(texts)), 1 / (1 + np.exp(-want)))
