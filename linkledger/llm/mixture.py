@@ -4,8 +4,9 @@ A source that should give t words out of s gives each of its documents t / s
 copies on average.  The whole part is certain.  The fractions are settled by
 pivotal rounding: two documents meet, and words move at random from one to the
 other until one of them has a whole number of copies; the other goes on to the
-next meeting.  The words a source gives stay the same all along, and each
-document keeps its expected number of copies.  Documents meet within buckets
+next meeting.  Large documents meet first, so that a small one is left in the end.  The words a source gives stay the same all along, and each
+document keeps its expected number of copies.  One document may be open in the end.  It is rounded, and of several
+draws the one counts in which that changes least.  Documents meet within buckets
 first; what each bucket leaves over, one document, meets the leftovers of other
 buckets, so even one huge source is worked on everywhere at once.
 """
@@ -13,17 +14,22 @@ buckets, so even one huge source is worked on everywhere at once.
 from __future__ import annotations
 
 import random
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import reduce
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from linkledger.llm.storage import field, packed, stored
 
 #: Documents (or leftovers) that meet in one bucket, on average.
 BUCKET = 4096
+#: The last documents of a source are drawn up to so often, until rounding the one left over changes their words by this share at most.
+DRAWS, CLOSE = 64, 0.002
 #: Up to so many sources, their plan goes to every task; beyond that Spark shuffles for it.
 BROADCAST_SOURCES = 10_000
 
@@ -65,52 +71,76 @@ def _settled(doc: list) -> bool:
     return False
 
 
+def _settle_bucket(docs: list[list], draw: random.Random) -> tuple[list[list], list | None]:
+    """Let documents meet in their order: (those with a whole number of copies, the one still open if any)."""
+    out, waiting = [], None
+    for doc in docs:
+        if _settled(doc):
+            out.append(doc)
+        elif waiting is None:
+            waiting = doc
+        else:
+            done, waiting = _meet(waiting, doc, draw)
+            done[3] = float(round(done[3]))
+            out.append(done)
+            if _settled(waiting):
+                out.append(waiting)
+                waiting = None
+    return out, waiting
+
+
+def _settle_last(docs: list[list], seed: str) -> list[list]:
+    """Settle all documents, rounding the last one: of up to ``DRAWS`` draws, the one that this changes least."""
+    best, near = None, CLOSE * sum(doc[2] * doc[3] for doc in docs)
+    for k in range(DRAWS):
+        out, last = _settle_bucket([doc.copy() for doc in docs], random.Random(f"{seed} {k}"))
+        off = abs(last[3] - round(last[3])) * last[2] if last else 0.0
+        if best is None or off < best[0]:
+            best = off, out, last
+        if off <= near:
+            break
+    _, out, last = best
+    return [*out, [*last[:3], float(round(last[3])), *last[4:]]] if last else out
+
+
 def settle(docs: DataFrame, seed: int) -> DataFrame:
     """Give every document of ``docs`` (source, doc_id, size, copies, place) a whole number of copies.
 
     ``place`` is a hash that decides who meets whom, so that a rerun agrees.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come ordered by source and bucket; at most one document of each bucket stays open."""
-        bucket, waiting, draw = None, None, random.Random()
-        for batch in batches:
-            out = []
-            for *doc, at in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if (doc[0], at) != bucket:
-                    out += [waiting] if waiting else []
-                    bucket, waiting = (doc[0], at), None
-                    draw.seed(f"{seed} {doc[0]!r} {at} {doc[4]}")
-                if not _settled(doc) and waiting:
-                    doc, waiting = _meet(waiting, doc, draw)
-                    if _settled(waiting):
-                        out.append(waiting)
-                        waiting = None
-                    _settled(doc)
-                elif not _settled(doc):
-                    waiting = doc
-                    continue
-                out.append(doc)
-            yield _batch(out, batch)
-        if waiting:
-            yield _batch([waiting], batch)
+    schema = docs.schema
+
+    def meet(final: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            """Rows come ordered by source and bucket; a task holds one bucket at a time."""
+            rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+            for (source, bucket), group in groupby(rows, lambda row: (row[0], row[5])):
+                met = [list(row[:5]) for row in group]
+                name = f"{seed} {source!r} {bucket} {met[0][4]}"
+                if final:
+                    yield _batch(_settle_last(met, name), schema)
+                else:
+                    out, last = _settle_bucket(met, random.Random(name))
+                    yield _batch([*out, last] if last else out, schema)
+
+        return run
 
     whole, level, done = F.col("copies") == F.round("copies"), 0, []
     while True:
         largest = docs.groupBy("source").agg(F.count("*").alias("n")).agg(F.max("n")).first()[0] or 0
         buckets = -(-largest // BUCKET) or 1
         dealt = docs.withColumn("bucket", F.pmod(F.xxhash64("place", F.lit(level)), F.lit(buckets)))
-        met = stored(dealt.repartition("source", "bucket").sortWithinPartitions("source", "bucket", "place", "doc_id").mapInArrow(run, docs.schema), "mixture")
-        if buckets == 1:  # one document of a source may be open yet: it is rounded at random
-            chance = F.pmod(F.xxhash64("place", F.lit(seed)), F.lit(1 << 30)) / F.lit(1 << 30)
-            return reduce(DataFrame.union, [*done, met.withColumn("copies", F.when(whole, F.col("copies")).otherwise(F.floor(F.col("copies") + chance)))])
+        ordered = dealt.repartition("source", "bucket").sortWithinPartitions("source", "bucket", F.desc("size"), "place", "doc_id")
+        met = stored(ordered.mapInArrow(meet(buckets == 1), schema), "mixture")
+        if buckets == 1:
+            return reduce(DataFrame.union, [*done, met])
         done.append(met.where(whole))
         docs, level = met.where(~whole), level + 1
 
 
-def _batch(rows: list, like: pa.RecordBatch) -> pa.RecordBatch:
-    columns = list(zip(*rows, strict=True)) or [()] * 5
-    return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, like.schema.types[:5], strict=True)], like.schema.names[:5])
+def _batch(rows: list[list], schema: StructType) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(x, to_arrow_type(f.dataType)) for x, f in zip(zip(*rows, strict=True), schema, strict=True)], schema.names)
 
 
 def mix_sources(

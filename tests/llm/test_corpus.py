@@ -16,7 +16,7 @@ import corpus_pipeline
 from linkledger.llm import jobs
 from linkledger.llm.decontaminate import drop_leaked, find_leaks
 from linkledger.llm.maintext import extract_main_text
-from linkledger.llm.mixture import apply_mix, mix_sources, source_targets
+from linkledger.llm.mixture import _settle_bucket, apply_mix, mix_sources, source_targets
 from linkledger.llm.quality import keep_good, score_quality, train_quality
 from linkledger.llm.linededup import drop_lines, line_bitmaps
 from linkledger.llm.rules import judge_documents
@@ -93,6 +93,25 @@ def test_mix_meets_its_targets(spark, monkeypatch):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_mix_of_small_sources_is_near_its_targets(spark, data_root, folder):
+    sources = mix_sources(jobs.table(spark, f"{data_root}/{folder}", "documents")).groupBy("source", "target").agg(F.sum("taken").alias("taken")).collect()
+    assert all(abs(r["taken"] - r["target"]) <= 0.02 * r["target"] for r in sources)
+
+
+def test_meetings_keep_words_and_expected_copies():
+    docs = [["s", i, size, 1.3, i] for i, size in enumerate([900, 400, 90, 41, 40, 7, 3])]
+    copies = np.zeros(len(docs))
+    for k in range(4000):
+        out, last = _settle_bucket([d.copy() for d in docs], random.Random(k))
+        assert all(d[3] in (1, 2) for d in out) and (last is None or 1 < last[3] < 2)
+        met = [*out, last] if last else out
+        assert sum(d[2] * d[3] for d in met) == pytest.approx(1.3 * 1481)
+        for d in met:
+            copies[d[1]] += d[3] / 4000
+    assert copies == pytest.approx(1.3, abs=0.04)
+
+
 def test_mix_counts_words_between_ascii_white_space(spark):
     texts = ["before six Boxes of 100 x", "a\x0bb\x0cc\td\r\ne", "f", "x0B", " \x0b\x0c ", "no\xa0break caf\xe9", "", None]
     got = {r["doc_id"]: r["size"] for r in mix_sources(_table(spark, [(i, t, "a") for i, t in enumerate(texts)])).collect()}
