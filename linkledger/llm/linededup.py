@@ -85,7 +85,8 @@ def repeated_lines(rows: DataFrame, min_docs: int) -> DataFrame:
     ordered = rows.select("h", "doc_id", "text_hash", "lines").repartitionByRange(*order).sortWithinPartitions(*order)
     seen = stored(ordered.mapInArrow(run, schema), "repeated-lines")
     edges = seen.where("n > 0").groupBy("h").agg(F.sum("n").alias("docs"), F.max("doc_id").alias("keeper")).where(F.col("docs") >= min_docs)
-    late = seen.where("n = 0").join(edges, "h").where("doc_id <> keeper")
+    # Every task has two edges at most, so they can go to all tasks and a common line needs no shuffle.
+    late = seen.where("n = 0").join(F.broadcast(edges), "h").where("doc_id <> keeper")
     return seen.where("n is null").drop("n").union(late.select("h", "doc_id", "text_hash", "lines"))
 
 
