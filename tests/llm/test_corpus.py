@@ -3,6 +3,7 @@
 import json
 
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -14,10 +15,11 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from linkledger.llm import jobs
+from linkledger.llm.blocks import text_blocks
 from linkledger.llm.decontaminate import drop_leaked, find_leaks
 from linkledger.llm.maintext import extract_main_text
 from linkledger.llm.mixture import _settle_bucket, apply_mix, mix_sources, source_targets
-from linkledger.llm.quality import keep_good, score_quality, train_quality
+from linkledger.llm.quality import gram_features, keep_good, score_quality, train_quality
 from linkledger.llm.linededup import drop_lines, line_bitmaps
 from linkledger.llm.rules import judge_documents
 from linkledger.llm.simhash import keep_one, near_duplicates
@@ -288,9 +290,18 @@ def test_pipeline_runs_on_odd_tables(spark, data_root):
 
 
 def test_texts_of_a_block_start_anew():
-    from linkledger.llm.blocks import shingle_hashes, text_blocks
+    from linkledger.llm.blocks import shingle_hashes
 
     texts = pa.array(["a b", None, "c d e", "", "a b"])
     (_, data, bounds), = text_blocks(texts)
     at, h = shingle_hashes(data, bounds, 2)
     assert at.tolist() == [0, 2, 2, 4] and h[0] == h[3] and len(set(h.tolist())) == 3
+
+
+def test_features_of_many_texts_take_little_memory():
+    texts = pa.array([f"text {i} " + "some words of it " * 50 for i in range(5000)])
+    tracemalloc.start()
+    n = sum(1 for _, data, bounds in text_blocks(texts) for _ in gram_features(data, bounds))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n == len(texts) and peak < 50 << 20
