@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from linkledger.llm import jobs
+from linkledger.llm import jobs, tokenfiles
 from linkledger.llm.blocks import text_blocks
 from linkledger.llm.decontaminate import drop_leaked, find_leaks
 from linkledger.llm.maintext import extract_main_text
@@ -70,6 +70,29 @@ def test_token_files_round_trip(spark, scratch, name):
     assert read_token_files(spark, empty).count() == 0
 
 
+def test_each_word_is_learnt_once_and_few_at_a_time(monkeypatch):
+    monkeypatch.setattr(tokenfiles, "LEARNT_TOGETHER", 7)
+    coder = tokenfiles.WordEncoder(jobs.tokenizer_file("word_bpe_49k.json"))
+    reference, asked = coder.tokenizer, []
+
+    class Watched:
+        def encode_batch_fast(self, words, **options):
+            asked.append(words)
+            return reference.encode_batch_fast(words, **options)
+
+    coder.tokenizer = Watched()
+    texts = [" ".join(f"{a}{b}{mark}" for a in "abcde" for b in "xyz") for mark in (",", ".", "", "!?")] + [None, ""]
+    for _ in range(2):
+        ids, bounds = coder.encode(pa.array(texts))
+        assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:], strict=True)] == [reference.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert max(map(len, asked)) <= 7
+    assert max(Counter(w for words in asked for w in words).values()) == 1 and sum(map(len, asked)) <= 15 + 4
+    monkeypatch.setattr(tokenfiles, "REMEMBERED_WORDS", 8)
+    for i in range(9):  # a word that keeps coming back stays known while others are forgotten
+        coder.encode(pa.array([f"aware {'b' * (i + 1)}q {'c' * (i + 1)}q {'d' * (i + 1)}q"]))
+    assert sum("aware" in words for words in asked) == 1 and len(coder.known) + len(coder.earlier) < 20
+
+
 def test_targets_share_out_what_capped_sources_leave():
     assert source_targets({"a": 10, "b": 100, "c": 100}, {"a": 3, "b": 1, "c": 2}, 1.5, 2) == pytest.approx({"a": 20, "b": 295 / 3, "c": 590 / 3})
     assert source_targets({"a": 0, None: 5}, {"a": 1, None: 1}, 1.5, 2) == pytest.approx({"a": 0, None: 7.5})
