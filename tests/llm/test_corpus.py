@@ -93,6 +93,25 @@ def test_each_word_is_learnt_once_and_few_at_a_time(monkeypatch):
     assert sum("aware" in words for words in asked) == 1 and len(coder.known) + len(coder.earlier) < 20
 
 
+def test_new_words_reach_the_tokenizer_in_few_texts():
+    coder = tokenfiles.WordEncoder(jobs.tokenizer_file("word_bpe_49k.json"))
+    reference, asked = coder.tokenizer, []
+
+    class Watched:
+        def encode_batch_fast(self, texts, **options):
+            asked.extend(texts)
+            return reference.encode_batch_fast(texts, **options)
+
+    coder.tokenizer = Watched()
+    plain = [f"{a}{b}{c}{mark}" for a in "bdfgklmnéß" for b in "aeiouáö" for c in "prstvxyz" for mark in ("", ",")]
+    odd = ["İzmir", "J\u030c", "j\u030c", "ΟΔΟΣ", "\u0958", "<|ENDOFTEXT|>", "<|endoftext|>", "it'S", "a.b.", "</w>"]  # letters that change their number or parts
+    for words, most in ((plain, 20), ([w.upper() for w in plain if w.isascii()], 20), (odd + plain[::3], 200), ([*map(chr, range(0xC0, 0x250))], 500)):
+        asked.clear()
+        ids, bounds = coder.encode(pa.array([" ".join(words), *words]))
+        assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:], strict=True)] == [reference.encode(t, add_special_tokens=False).ids for t in (" ".join(words), *words)]
+        assert len(asked) <= most
+
+
 def test_targets_share_out_what_capped_sources_leave():
     assert source_targets({"a": 10, "b": 100, "c": 100}, {"a": 3, "b": 1, "c": 2}, 1.5, 2) == pytest.approx({"a": 20, "b": 295 / 3, "c": 590 / 3})
     assert source_targets({"a": 0, None: 5}, {"a": 1, None: 1}, 1.5, 2) == pytest.approx({"a": 0, None: 7.5})
